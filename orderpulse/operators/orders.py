@@ -36,11 +36,12 @@ from orderpulse.functions.expressions import (
 ORDER_GROUP = ["pin_code", "partner_id", "order_month", "order_year"]
 
 
-def order_summary(events: DataFrame, with_status_counts: bool = False) -> DataFrame:
+def order_summary(events: DataFrame, with_status_counts: bool = False, extra: list | None = None) -> DataFrame:
     """One row per order_id with its order time, PIN and final partner.
 
     Columns: ``order_id, pending_ts, pin_code, final_partner`` (null when no
-    event names a partner) and, when asked, the 14 status event counts.
+    event names a partner), when asked the 14 status event counts, and any
+    ``extra`` aggregate columns, all computed in the same aggregation.
     """
     aggs = [
         F.min(F.when(is_status(PENDING), F.col("event_ts"))).alias("pending_ts"),
@@ -49,6 +50,7 @@ def order_summary(events: DataFrame, with_status_counts: bool = False) -> DataFr
     ]
     if with_status_counts:
         aggs += [F.count_if(is_status(s)).alias(c) for s, c in zip(STATUSES, STATUS_COLUMNS)]
+    aggs += extra or []
     return events.groupBy("order_id").agg(*aggs)
 
 

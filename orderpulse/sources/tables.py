@@ -15,6 +15,8 @@ stay readable for time travel.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,22 @@ def storage_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before storing tables")
 
 
+def namespace_root(spark: SparkSession, source: str) -> str:
+    """Storage folder for tables derived from one input folder.
+
+    Tables refreshed from different inputs never mix: the folder name is
+    the input's last path part plus a short hash of its full path.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    base = source.rstrip("/").rsplit("/", 1)[-1] or "root"
+    return f"{storage_root(spark)}/orderpulse/{base}-{tag}"
+
+
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of a stored table under the storage root."""
-    return f"{(root or storage_root(spark)).rstrip('/')}/orderpulse/{name}"
+    """Location of stored table ``name`` under ``root`` (default: the storage root)."""
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    return f"{storage_root(spark)}/orderpulse/{name}"
 
 
 def write_clustered_log(events: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
