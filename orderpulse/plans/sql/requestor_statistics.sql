@@ -1,0 +1,32 @@
+-- Per-customer report over (requestor, order) pairs.
+WITH fpart AS (
+  SELECT l.order_id, min(p.partner_id) AS partner_id
+  FROM (SELECT order_id, max(event_ts) AS last_ts FROM order_events
+        WHERE partner_id IS NOT NULL AND partner_id <> '' GROUP BY order_id) l
+  JOIN order_events p ON p.order_id = l.order_id AND p.event_ts = l.last_ts
+   AND p.partner_id IS NOT NULL AND p.partner_id <> ''
+  GROUP BY l.order_id
+), pairs AS (
+  SELECT b.requestor_id, b.order_id,
+         min(CASE WHEN b.status = 'PendingAssignment' THEN b.event_ts END) AS pending_ts,
+         min(CASE WHEN b.status = 'Delivered' THEN b.event_ts END) AS delivered_ts,
+         bool_or(b.status = 'Cancelled') AS is_cancelled,
+         bool_or(b.status = 'DeliveryFailed') AS is_failed,
+         min(b.pin_code) AS pin_code
+  FROM order_events b GROUP BY b.requestor_id, b.order_id
+), po AS (
+  SELECT pairs.*, fpart.partner_id FROM pairs LEFT JOIN fpart ON fpart.order_id = pairs.order_id
+)
+SELECT requestor_id,
+       CAST(count(*) AS BIGINT) AS total_orders_placed,
+       CAST(count(delivered_ts) AS BIGINT) AS total_delivered,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS total_cancelled,
+       CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS total_delivery_failed,
+       CASE WHEN count(*) > 0 THEN CAST(sign(count(*) FILTER (WHERE is_cancelled)) * ((200 * 100 * abs(count(*) FILTER (WHERE is_cancelled)) + (count(*))) // (2 * (count(*)))) * 0.01 AS DECIMAL(5,2)) END AS cancellation_rate,
+       CASE WHEN count(*) > 0 THEN CAST(sign(count(*) FILTER (WHERE is_failed)) * ((200 * 100 * abs(count(*) FILTER (WHERE is_failed)) + (count(*))) // (2 * (count(*)))) * 0.01 AS DECIMAL(5,2)) END AS failure_rate,
+       CASE WHEN count(date_sub('minute', pending_ts, delivered_ts)) > 0 THEN CAST(sign(sum(date_sub('minute', pending_ts, delivered_ts))) * ((200 * 1 * abs(sum(date_sub('minute', pending_ts, delivered_ts))) + (count(date_sub('minute', pending_ts, delivered_ts)))) // (2 * (count(date_sub('minute', pending_ts, delivered_ts))))) * 0.01 AS DECIMAL(10,2)) END AS avg_time_to_deliver,
+       (SELECT x.pin_code FROM po x WHERE x.requestor_id = po.requestor_id AND x.pin_code IS NOT NULL
+        GROUP BY x.pin_code ORDER BY count(*) DESC, x.pin_code LIMIT 1) AS most_used_pin,
+       (SELECT x.partner_id FROM po x WHERE x.requestor_id = po.requestor_id AND x.partner_id IS NOT NULL
+        GROUP BY x.partner_id ORDER BY count(*) DESC, x.partner_id LIMIT 1) AS most_frequent_partner_id
+FROM po GROUP BY requestor_id

@@ -1,0 +1,43 @@
+-- Orders delivered more than 45 minutes after order time.
+WITH pending AS (
+  SELECT order_id, min(event_ts) AS pending_ts FROM order_events
+  WHERE status = 'PendingAssignment' GROUP BY order_id
+), pins AS (
+  SELECT order_id, min(pin_code) AS pin_code FROM order_events GROUP BY order_id
+), partnered AS (
+  SELECT order_id, partner_id, event_ts FROM order_events
+  WHERE partner_id IS NOT NULL AND partner_id <> ''
+), latest AS (
+  SELECT order_id, max(event_ts) AS last_ts FROM partnered GROUP BY order_id
+), final AS (
+  SELECT l.order_id, min(p.partner_id) AS partner_id
+  FROM latest l JOIN partnered p ON p.order_id = l.order_id AND p.event_ts = l.last_ts
+  GROUP BY l.order_id
+), acc AS (
+  SELECT p.*, (SELECT min(e.event_ts) FROM order_events e WHERE e.order_id = p.order_id
+               AND e.status = 'Accepted' AND e.event_ts >= p.pending_ts) AS accepted_ts,
+              (SELECT min(e.event_ts) FROM order_events e WHERE e.order_id = p.order_id
+               AND e.status = 'Delivered' AND e.event_ts >= p.pending_ts) AS delivered_ts
+  FROM pending p
+), pick AS (
+  SELECT a.*, (SELECT min(e.event_ts) FROM order_events e WHERE e.order_id = a.order_id
+               AND e.status = 'PickedUp' AND e.event_ts >= a.accepted_ts) AS picked_up_ts
+  FROM acc a
+), arr AS (
+  SELECT k.*, (SELECT min(e.event_ts) FROM order_events e WHERE e.order_id = k.order_id
+               AND e.status = 'ArrivedatDoorStep' AND e.event_ts >= k.picked_up_ts) AS arrived_ts
+  FROM pick k
+), m AS (
+  SELECT arr.*, pins.pin_code, coalesce(f.partner_id, '') AS partner_id,
+         CAST(month(pending_ts) AS INTEGER) AS order_month, CAST(year(pending_ts) AS INTEGER) AS order_year,
+         date_sub('minute', pending_ts, accepted_ts) AS accept_minutes,
+         date_sub('minute', accepted_ts, picked_up_ts) AS pickup_minutes,
+         date_sub('minute', picked_up_ts, arrived_ts) AS arrive_minutes,
+         date_sub('minute', pending_ts, delivered_ts) AS deliver_minutes,
+         (SELECT count(*) FROM order_events e WHERE e.order_id = arr.order_id AND e.status = 'Cancelled') AS cancelled_events,
+         (SELECT count(*) FROM order_events e WHERE e.order_id = arr.order_id AND e.status = 'DeliveryFailed') AS failed_events,
+         (SELECT count(*) FROM order_events e WHERE e.order_id = arr.order_id AND e.status = 'Delivered') AS delivered_events
+  FROM arr JOIN pins ON pins.order_id = arr.order_id LEFT JOIN final f ON f.order_id = arr.order_id
+)
+SELECT order_id, pin_code, partner_id, order_month, order_year, CAST(deliver_minutes AS BIGINT) AS time_to_deliver
+FROM m WHERE deliver_minutes > 45
