@@ -6,11 +6,11 @@ count_if), so an order id holding a huge share of the rows still reduces to
 one row per task before it crosses the network.
 
 Milestones form a chain (accept >= order time, pickup >= accept, arrival >=
-pickup; delivery >= order time).  Each link is an equi-join of one status's
-events to the previous link, followed by a partial ``min``.  The per-order
-side stays hash-partitioned by ``order_id`` from its first aggregation, so
-every later join only shuffles the (filtered) event side, and adaptive
-execution can split a skewed order on the event side.
+pickup; delivery >= order time).  Each link left-joins the per-order rows
+to the events of one or two statuses at or after the previous link and
+takes the ``min``.  The per-order side stays hash-partitioned by
+``order_id`` from its first aggregation, so each link shuffles only the
+filtered event columns, and the plan reads each per-order row once.
 """
 
 from __future__ import annotations
@@ -96,27 +96,24 @@ def order_keys(events: DataFrame) -> DataFrame:
     return keys_from_summary(order_summary(events))
 
 
-def _first_at_or_after(events: DataFrame, anchors: DataFrame, anchor: str, targets: dict[str, str]) -> DataFrame:
-    """Earliest event of each target status at or after each order's ``anchor``.
+def _first_at_or_after(events: DataFrame, chain: DataFrame, anchor: str, targets: dict[str, str]) -> DataFrame:
+    """Add the earliest event of each target status at or after each order's ``anchor``.
 
-    ``anchors`` has one row per order; ``targets`` maps a status to the new
-    column name.  The result has the same rows plus one column per target,
-    null when the anchor is null or nothing matches.  Events are the
-    streamed side of the join and are reduced to one row per order by a
-    partial ``min`` right after it.
+    ``chain`` has one row per order and is already hash-partitioned by
+    ``order_id``; it is the streamed side of a left join to the events of
+    the target statuses (the only side that is shuffled), and the join
+    output is reduced back to one row per order without another shuffle.
+    A null anchor or no match gives null.
     """
-    statuses = list(targets)
-    candidates = events.filter(F.col("status").isin(statuses)).select(
-        "order_id", F.col("status").alias("_status"), F.col("event_ts").alias("_ts")
+    candidates = events.filter(F.col("status").isin(list(targets))).select(
+        F.col("order_id").alias("_oid"), F.col("status").alias("_status"), F.col("event_ts").alias("_ts")
     )
-    bounds = anchors.filter(F.col(anchor).isNotNull()).select("order_id", F.col(anchor).alias("_anchor"))
-    matched = (
-        candidates.join(bounds, "order_id")
-        .filter(F.col("_ts") >= F.col("_anchor"))
-        .groupBy("order_id")
-        .agg(*[F.min(F.when(F.col("_status") == s, F.col("_ts"))).alias(n) for s, n in targets.items()])
-    )
-    return anchors.join(matched, "order_id", "left")
+    condition = (chain["order_id"] == candidates["_oid"]) & (candidates["_ts"] >= chain[anchor])
+    joined = chain.join(candidates, condition, "left")
+    firsts = [F.min(F.when(F.col("_status") == s, F.col("_ts"))).alias(n) for s, n in targets.items()]
+    # Every chain column is constant per order, so grouping by all of them
+    # groups by order and keeps them without extra aggregate buffers.
+    return joined.groupBy(*chain.columns).agg(*firsts)
 
 
 def milestones_from_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:

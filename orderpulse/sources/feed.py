@@ -57,13 +57,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1)
     with_parts = data.select("file_name", "line_no", "line", parts.alias("_parts"))
     fields = [_unquote(F.get(F.col("_parts"), i)).alias(name) for i, name in enumerate(FEED_FIELDS)]
-    typed = with_parts.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_parts").alias("_field_count"),
-        *fields,
-    )
+    # One struct per line, unpacked by `inline`: the generator is a plan
+    # boundary, so the validity checks below read the parsed fields instead
+    # of having the split and unquoting inlined into every check.
+    parsed = F.struct(F.size("_parts").alias("_field_count"), *fields)
+    typed = with_parts.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
     partner_raw = F.col("partner_id")
     partner_is_null = partner_raw.isNull() | (partner_raw == F.lit(_NULL_MARKER))
     typed = typed.withColumn("partner_id", F.when(partner_is_null, F.lit("")).otherwise(partner_raw))

@@ -85,17 +85,32 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{storage_root(spark)}/orderpulse/{name}"
 
 
-def write_clustered_log(events: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+def write_clustered_log(
+    events: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: str | None = None,
+    spread: int = 8,
+) -> None:
     """Write events clustered by order and time, so per-order reads touch few files.
 
     Rows are hash-partitioned by ``order_id`` and sorted by (order_id,
     event_ts) inside each file; Parquet min/max statistics on ``order_id``
-    then let later reads skip most row groups.
+    then let later reads skip most row groups.  With ``partition_by`` (one
+    folder per value, rewritten by dynamic overwrite) each value's rows go
+    to at most ``spread`` tasks, chosen by a hash of the order id: a large
+    value is still split, and a small one does not become hundreds of tiny
+    files.
     """
-    clustered = events.repartition("order_id").sortWithinPartitions("order_id", "event_ts")
-    writer = clustered.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(spread))
+        clustered = events.repartition(F.col(partition_by), bucket).sortWithinPartitions(
+            partition_by, "order_id", "event_ts"
+        )
+        writer = clustered.write.mode(mode).partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    else:
+        clustered = events.repartition("order_id").sortWithinPartitions("order_id", "event_ts")
+        writer = clustered.write.mode(mode)
     writer.parquet(path)
 
 
