@@ -12,9 +12,10 @@ from tests.reference import duckdb_rows, normalised_rows, spark_rows
 CASES = sorted(reference_sql().items())
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[name for name, _ in CASES])
-def test_job_matches_reference_sql(spark, name, sql):
-    folder = data_dir("sf0.01")
+def test_job_matches_reference_sql(spark, name, sql, scale):
+    folder = data_dir(scale)
     result = getattr(jobs, name)(spark, folder)
     expected = normalised_rows(duckdb_rows(sql, folder))
     got = spark_rows(result)
