@@ -23,6 +23,7 @@ from orderpulse.functions.expressions import (
     rounded_percentage,
 )
 from orderpulse.operators.orders import keys_from_summary, milestones_from_anchors, order_summary, stage_minutes
+from orderpulse.operators.sequences import consecutive_pairs
 
 
 def order_outcomes(events: DataFrame) -> DataFrame:
@@ -253,26 +254,25 @@ def requestor_order_gaps(pairs: DataFrame) -> DataFrame:
 
 
 def status_transition_counts(events: DataFrame) -> DataFrame:
-    """Counts of each status directly followed by another within an order."""
-    window = Window.partitionBy("order_id").orderBy("event_ts", "status")
-    pairs = events.select(
-        "order_id", F.col("status").alias("from_status"), F.lead("status").over(window).alias("to_status")
-    ).filter(F.col("to_status").isNotNull())
-    return pairs.groupBy("from_status", "to_status").agg(
+    """Counts of each status directly followed by another within an order.
+
+    Rows of an order are ordered by (event_ts, status); repeated rows give a
+    status followed by itself.  Neighbours are found per order and day, so a
+    huge order id is split by day (see :mod:`orderpulse.operators.sequences`).
+    """
+    pairs = consecutive_pairs(events, "order_id", ["event_ts", "status"], "status")
+    return pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
     )
 
 
 def partner_reassignment_flows(events: DataFrame) -> DataFrame:
-    """Handoffs between consecutive accepting partners of an order."""
+    """Handoffs between consecutive accepting partners of an order (repeated rows collapse)."""
     accepts = events.filter(is_status(ACCEPTED) & has_partner()).select("order_id", "event_ts", "partner_id").distinct()
-    window = Window.partitionBy("order_id").orderBy("event_ts", "partner_id")
-    steps = accepts.select(
-        "order_id",
-        F.lag("partner_id").over(window).alias("from_partner_id"),
-        F.col("partner_id").alias("to_partner_id"),
-    ).filter(F.col("from_partner_id").isNotNull() & (F.col("from_partner_id") != F.col("to_partner_id")))
-    return steps.groupBy("from_partner_id", "to_partner_id").agg(
+    steps = consecutive_pairs(accepts, "order_id", ["event_ts", "partner_id"], "partner_id").filter(
+        F.col("from_value") != F.col("to_value")
+    )
+    return steps.groupBy(F.col("from_value").alias("from_partner_id"), F.col("to_value").alias("to_partner_id")).agg(
         F.count(F.lit(1)).alias("handoffs"), F.count_distinct("order_id").alias("orders")
     )
 
