@@ -16,6 +16,7 @@ from orderpulse.functions.expressions import (
     CANCELLED,
     DELIVERED,
     FAILED,
+    RETURNED,
     has_partner,
     is_status,
     round_half_away,
@@ -34,6 +35,7 @@ def order_outcomes(events: DataFrame) -> DataFrame:
             F.count_if(is_status(CANCELLED)).alias("cancelled_events"),
             F.count_if(is_status(FAILED)).alias("failed_events"),
             F.count_if(is_status(DELIVERED)).alias("delivered_events"),
+            F.count_if(is_status(RETURNED)).alias("returned_events"),
         ],
     )
     keys = keys_from_summary(summary)
@@ -351,3 +353,32 @@ def order_event_history(events: DataFrame) -> DataFrame:
     return agg.select(
         "order_id", F.size("events").cast("long").alias("event_count"), "first_event_ts", "last_event_ts", "events"
     )
+
+
+def pin_failure_hotspots(facts: DataFrame) -> DataFrame:
+    """Per PIN and month: placed orders and the share that failed or came back.
+
+    An order counts as failed when it has a DeliveryFailed or a Returned
+    event.  ``failure_rate`` is a percentage rounded half away from zero.
+    """
+    failed = (F.col("failed_events") > 0) | (F.col("returned_events") > 0)
+    agg = facts.groupBy("pin_code", "order_month", "order_year").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(failed).alias("failed_orders")
+    )
+    return agg.withColumn("failure_rate", rounded_percentage(F.col("failed_orders"), F.col("orders")))
+
+
+def partner_stage_time_trend(facts: DataFrame) -> DataFrame:
+    """Per non-empty final partner and month of order: orders and average accept and pickup minutes."""
+    agg = facts.filter(F.col("partner_id") != "").groupBy("partner_id", "order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("accept_minutes").alias("_sa"),
+        F.count("accept_minutes").alias("_na"),
+        F.sum("pickup_minutes").alias("_sp"),
+        F.count("pickup_minutes").alias("_np"),
+    )
+    return agg.select(
+        "partner_id", "order_year", "order_month", "orders",
+        rounded_average(F.col("_sa"), F.col("_na")).alias("avg_time_to_accept"),
+        rounded_average(F.col("_sp"), F.col("_np")).alias("avg_time_to_pickup"),
+    )

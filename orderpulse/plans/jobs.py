@@ -313,6 +313,16 @@ def delivery_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.delivery_funnel(_facts(spark, folder))
 
 
+def pin_failure_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of placed orders per PIN and month that failed or were returned."""
+    return analytics.pin_failure_hotspots(_facts(spark, folder))
+
+
+def partner_stage_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly average accept and pickup minutes per final partner."""
+    return analytics.partner_stage_time_trend(_facts(spark, folder))
+
+
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of consecutive status pairs within orders."""
     return analytics.status_transition_counts(_events(spark, folder))
