@@ -96,7 +96,57 @@ def order_keys(events: DataFrame) -> DataFrame:
     return keys_from_summary(order_summary(events))
 
 
-def _first_at_or_after(events: DataFrame, chain: DataFrame, anchor: str, targets: dict[str, str]) -> DataFrame:
+# Heavy-order detection: a sample of this fraction of the rows is counted per
+# order id; an order whose estimated row count reaches HOT_ORDER_ROWS is
+# spread over salt buckets of about ROWS_PER_SALT_BUCKET rows each.
+HOT_SAMPLE_FRACTION = 0.001
+HOT_ORDER_ROWS = 2_000_000
+ROWS_PER_SALT_BUCKET = 250_000
+MAX_SALT_BUCKETS = 512
+MAX_HOT_ORDERS = 1000
+
+
+def heavy_orders(
+    events: DataFrame,
+    hot_rows: int = HOT_ORDER_ROWS,
+    fraction: float = HOT_SAMPLE_FRACTION,
+    rows_per_bucket: int = ROWS_PER_SALT_BUCKET,
+) -> DataFrame | None:
+    """Order ids with an outsized share of the rows, and a salt-bucket count for each.
+
+    Counts a fixed-seed sample of the order ids (one column is read) and
+    keeps at most ``MAX_HOT_ORDERS`` ids whose estimated rows reach
+    ``hot_rows``, so the result is small enough to broadcast by
+    construction.  Orders beyond that cap are still computed exactly, just
+    without salting.  Returns None when no order is heavy.
+    """
+    sampled = events.select("order_id").sample(fraction=fraction, seed=17)
+    min_sampled = max(1, int(hot_rows * fraction))
+    heavy = (
+        sampled.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= min_sampled)
+        .orderBy(F.col("_n").desc(), F.col("order_id"))
+        .limit(MAX_HOT_ORDERS)
+        .collect()
+    )
+    if not heavy:
+        return None
+    spark = events.sparkSession
+    rows = [
+        (r["order_id"], int(min(MAX_SALT_BUCKETS, max(2, -(-int(r["_n"] / fraction) // rows_per_bucket)))))
+        for r in heavy
+    ]
+    return spark.createDataFrame(rows, "_hot_oid string, _buckets int")
+
+
+def _first_at_or_after(
+    events: DataFrame,
+    chain: DataFrame,
+    anchor: str,
+    targets: dict[str, str],
+    heavy: DataFrame | None = None,
+) -> DataFrame:
     """Add the earliest event of each target status at or after each order's ``anchor``.
 
     ``chain`` has one row per order and is already hash-partitioned by
@@ -104,23 +154,55 @@ def _first_at_or_after(events: DataFrame, chain: DataFrame, anchor: str, targets
     the target statuses (the only side that is shuffled), and the join
     output is reduced back to one row per order without another shuffle.
     A null anchor or no match gives null.
+
+    With ``heavy`` orders, their events are spread over salt buckets and
+    their chain row is repeated once per bucket, so no single task joins a
+    heavy order's events; a second ``min`` folds the buckets together.
     """
     candidates = events.filter(F.col("status").isin(list(targets))).select(
         F.col("order_id").alias("_oid"), F.col("status").alias("_status"), F.col("event_ts").alias("_ts")
     )
-    condition = (chain["order_id"] == candidates["_oid"]) & (candidates["_ts"] >= chain[anchor])
-    joined = chain.join(candidates, condition, "left")
     firsts = [F.min(F.when(F.col("_status") == s, F.col("_ts"))).alias(n) for s, n in targets.items()]
-    # Every chain column is constant per order, so grouping by all of them
-    # groups by order and keeps them without extra aggregate buffers.
-    return joined.groupBy(*chain.columns).agg(*firsts)
+    if heavy is None:
+        condition = (chain["order_id"] == candidates["_oid"]) & (candidates["_ts"] >= chain[anchor])
+        joined = chain.join(candidates, condition, "left")
+        # Every chain column is constant per order, so grouping by all of them
+        # groups by order and keeps them without extra aggregate buffers.
+        return joined.groupBy(*chain.columns).agg(*firsts)
+
+    buckets = F.broadcast(heavy)
+    spread = candidates.join(buckets, candidates["_oid"] == buckets["_hot_oid"], "left").select(
+        "_oid",
+        "_status",
+        "_ts",
+        F.when(F.col("_buckets").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("_ts", "_status"), F.col("_buckets")))
+        .cast("int")
+        .alias("_cand_salt"),
+    )
+    repeated = chain.join(buckets, chain["order_id"] == buckets["_hot_oid"], "left").select(
+        *chain.columns,
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)).alias("_salt"),
+    )
+    condition = (
+        (repeated["order_id"] == spread["_oid"])
+        & (repeated["_salt"] == spread["_cand_salt"])
+        & (spread["_ts"] >= repeated[anchor])
+    )
+    per_bucket = repeated.join(spread, condition, "left").groupBy(*chain.columns, "_salt").agg(*firsts)
+    return per_bucket.groupBy(*chain.columns).agg(*[F.min(n).alias(n) for n in targets.values()])
 
 
-def milestones_from_anchors(events: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Add the milestone chain to per-order rows that carry ``pending_ts``."""
-    chain = _first_at_or_after(events, anchors, "pending_ts", {ACCEPTED: "accepted_ts", DELIVERED: "delivered_ts"})
-    chain = _first_at_or_after(events, chain, "accepted_ts", {PICKED_UP: "picked_up_ts"})
-    chain = _first_at_or_after(events, chain, "picked_up_ts", {ARRIVED: "arrived_ts"})
+def milestones_from_anchors(events: DataFrame, anchors: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
+    """Add the milestone chain to per-order rows that carry ``pending_ts``.
+
+    Heavy orders (see :func:`heavy_orders`) are found first from a sample
+    and salted in every link; with none, the plan is three plain joins.
+    """
+    heavy = heavy_orders(events, hot_rows)
+    chain = _first_at_or_after(events, anchors, "pending_ts", {ACCEPTED: "accepted_ts", DELIVERED: "delivered_ts"}, heavy)
+    chain = _first_at_or_after(events, chain, "accepted_ts", {PICKED_UP: "picked_up_ts"}, heavy)
+    chain = _first_at_or_after(events, chain, "picked_up_ts", {ARRIVED: "arrived_ts"}, heavy)
     return chain
 
 
@@ -140,7 +222,7 @@ def stage_minutes(chain: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(events: DataFrame, with_status_counts: bool = False) -> DataFrame:
+def order_facts(events: DataFrame, with_status_counts: bool = False, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
     """Keys, milestones and stage minutes of every placed order, one row each.
 
     The building block of every delivery report: ``order_id, pin_code,
@@ -148,7 +230,7 @@ def order_facts(events: DataFrame, with_status_counts: bool = False) -> DataFram
     status counts, the milestone times and ``*_minutes`` durations.
     """
     keys = keys_from_summary(order_summary(events, with_status_counts))
-    return stage_minutes(milestones_from_anchors(events, keys))
+    return stage_minutes(milestones_from_anchors(events, keys, hot_rows))
 
 
 def order_metrics(events: DataFrame) -> DataFrame:
