@@ -10,11 +10,12 @@ versions, so a refresh that fails leaves the previous report readable.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.plans.reports import delivery_statistics, requestor_statistics
-from orderpulse.sources.feed import feed_violations, valid_feed_events
+from orderpulse.sources.feed import feed_violations, parse_feed_lines, valid_feed_events
 from orderpulse.sources.tables import (
     EVENT_COLUMNS,
     conform_events,
@@ -38,14 +39,20 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
 def load_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Parse feed lines, quarantine bad ones and store valid rows in the feed log.
 
-    The feed log is partitioned by ``file_name`` and rewritten per file, so
-    loading the same files again gives the same table.  Returns the stored
-    feed log.
+    Lines are parsed once and kept (memory, spilling to disk) for the two
+    writes.  The feed log is partitioned by ``file_name`` and rewritten per
+    file, so loading the same files again gives the same table.  Returns the
+    stored feed log.
     """
-    quarantine_feed(spark, lines, root)
-    path = table_path(spark, "feed_log", root)
-    valid = valid_feed_events(lines)
-    write_clustered_log(valid, path, mode="overwrite", partition_by="file_name")
+    parsed = parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        write_version(spark, bad, table_path(spark, "feed_quarantine", root))
+        valid = parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
+        path = table_path(spark, "feed_log", root)
+        write_clustered_log(valid, path, mode="overwrite", partition_by="file_name")
+    finally:
+        parsed.unpersist()
     # Read back with the written schema, so the file-name partition stays a string.
     return spark.read.schema(valid.schema).parquet(path).select(*valid.columns)
 

@@ -90,7 +90,7 @@ def write_clustered_log(
     path: str,
     mode: str = "overwrite",
     partition_by: str | None = None,
-    spread: int = 8,
+    spread: int = 4,
 ) -> None:
     """Write events clustered by order and time, so per-order reads touch few files.
 
