@@ -10,7 +10,7 @@ no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of a feed line, bound by position.
@@ -99,3 +99,21 @@ def feed_violations(lines: DataFrame) -> DataFrame:
     """Invalid data lines with the raw text and one broken rule as ``reason``."""
     parsed = parse_feed_lines(lines)
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed files on storage as ``file_name, line_no, line`` rows.
+
+    Each file is read as one text value and split on line ends (CRLF or
+    LF), so line numbers are exact; a feed file holds one week of arrivals,
+    a bounded unit of work for one task.  The line end after the last line
+    does not start another line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_replace(F.col("value"), "\r?\n$", "").alias("value"),
+    )
+    numbered = files.filter(F.col("value") != "").select(
+        "file_name", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("_pos", "line")
+    )
+    return numbered.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

@@ -88,3 +88,19 @@ def test_load_matches_a_python_csv_parser(spark):
     got = sorted(tuple(r) for r in valid_feed_events(lines).collect())
     expected = _brute_force(tuple(r) for r in lines.collect())
     assert got == expected
+
+
+def test_feed_files_on_storage_read_with_exact_line_numbers(spark, tmp_path):
+    from orderpulse.sources.feed import read_feed_files
+    from tests.conftest import GOLDEN_CSV
+
+    text = GOLDEN_CSV.read_text()
+    (tmp_path / "feed_20240101_000.csv").write_bytes(text.replace("\n", "\r\n").encode())
+    (tmp_path / "feed_20240108_000.csv").write_bytes((HEADER + "\n" + ODD_LINES[1] + "\n").encode())
+    lines = read_feed_files(spark, str(tmp_path))
+    rows = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    expected = text.splitlines()
+    assert len(rows) == len(expected) + 2
+    assert all(rows[("feed_20240101_000.csv", i + 1)] == line for i, line in enumerate(expected))
+    assert rows[("feed_20240108_000.csv", 2)] == ODD_LINES[1]
+    assert valid_feed_events(lines).count() == len(expected) - 1 + 1
