@@ -210,40 +210,24 @@ def requestor_order_gaps(pairs: DataFrame) -> DataFrame:
     """Order count, average and largest gap in hours between consecutive orders.
 
     Sorted gaps telescope, so the average is (last - first) / (n - 1) and
-    needs only min and max.  The largest gap is found inside month buckets
-    (a window per requestor and month) and across bucket edges (a window
-    over one summary row per requestor and month), so a bulk customer is
-    split by month instead of sorted in a single task.
+    needs only min, max and count.  The largest gap comes from neighbour
+    pairs found per requestor and day (see
+    :mod:`orderpulse.operators.sequences`), so a bulk customer's orders are
+    never sorted in a single task.
     """
-    placed = pairs.filter(F.col("pending_ts").isNotNull()).select(
-        "requestor_id", "order_id", "pending_ts", F.trunc(F.to_date("pending_ts"), "month").alias("_bucket")
-    )
-    micros = F.expr("(pending_ts - _prev) div interval '0.000001' second")
-    in_bucket = Window.partitionBy("requestor_id", "_bucket").orderBy("pending_ts", "order_id")
-    inner = (
-        placed.withColumn("_prev", F.lag("pending_ts").over(in_bucket))
-        .withColumn("_gap", micros)
-        .groupBy("requestor_id", "_bucket")
-        .agg(
-            F.max("_gap").alias("_inner_max"),
-            F.min("pending_ts").alias("_first"),
-            F.max("pending_ts").alias("_last"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-    )
-    across = Window.partitionBy("requestor_id").orderBy("_bucket")
-    edges = inner.withColumn("_prev", F.lag("_last").over(across)).withColumn(
-        "_edge", F.expr("(_first - _prev) div interval '0.000001' second")
-    )
-    agg = edges.groupBy("requestor_id").agg(
-        F.sum("_n").alias("orders"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-        F.greatest(F.max("_inner_max"), F.max("_edge")).alias("_max_gap"),
+    placed = pairs.filter(F.col("pending_ts").isNotNull()).select("requestor_id", "order_id", "pending_ts")
+    totals = placed.groupBy("requestor_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("pending_ts").alias("_first"), F.max("pending_ts").alias("_last")
+    )
+    gaps = (
+        consecutive_pairs(placed, "requestor_id", ["pending_ts", "order_id"], "pending_ts")
+        .withColumn("_gap", F.expr("(to_value - from_value) div interval '0.000001' second"))
+        .groupBy("requestor_id")
+        .agg(F.max("_gap").alias("_max_gap"))
     )
     span = F.expr("(_last - _first) div interval '0.000001' second")
     hour = 3_600_000_000
-    return agg.select(
+    return totals.join(gaps, "requestor_id", "left").select(
         "requestor_id",
         F.col("orders").cast("long").alias("orders"),
         F.when(F.col("orders") > 1, round_half_away(span, (F.col("orders") - 1) * F.lit(hour)))
