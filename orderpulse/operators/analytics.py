@@ -366,3 +366,35 @@ def partner_stage_time_trend(facts: DataFrame) -> DataFrame:
         rounded_average(F.col("_sa"), F.col("_na")).alias("avg_time_to_accept"),
         rounded_average(F.col("_sp"), F.col("_np")).alias("avg_time_to_pickup"),
     )
+
+
+def requestor_churn_risk(pairs: DataFrame, as_of: str, factor: int = 3) -> DataFrame:
+    """Customers whose time since their last order exceeds ``factor`` times their usual gap.
+
+    ``pairs`` should hold only what had happened by ``as_of`` (see
+    :func:`orderpulse.operators.time_travel.events_as_of`).  The usual gap
+    is the average gap between consecutive order times, (last - first) /
+    (n - 1), so customers need at least two placed orders.  Hours are
+    rounded half away from zero to two places; the comparison itself is
+    exact, in microseconds.
+    """
+    placed = pairs.filter(F.col("pending_ts").isNotNull())
+    agg = placed.groupBy("requestor_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("pending_ts").alias("_first"), F.max("pending_ts").alias("last_order_ts")
+    ).filter(F.col("orders") >= 2)
+    with_times = agg.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz")).select(
+        "requestor_id",
+        "orders",
+        "last_order_ts",
+        F.expr("(last_order_ts - _first) div interval '0.000001' second").alias("_span"),
+        F.expr("(_as_of - last_order_ts) div interval '0.000001' second").alias("_since"),
+    )
+    hour = 3_600_000_000
+    flagged = with_times.filter(F.col("_since") * (F.col("orders") - 1) > F.lit(factor) * F.col("_span"))
+    return flagged.select(
+        "requestor_id",
+        F.col("orders").cast("long").alias("orders"),
+        "last_order_ts",
+        round_half_away(F.col("_span"), (F.col("orders") - 1) * F.lit(hour)).cast("decimal(12,2)").alias("avg_gap_hours"),
+        round_half_away(F.col("_since"), F.lit(hour)).cast("decimal(12,2)").alias("hours_since_last"),
+    )

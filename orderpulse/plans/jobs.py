@@ -323,6 +323,12 @@ def partner_stage_time_trend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.partner_stage_time_trend(_facts(spark, folder))
 
 
+def requestor_churn_risk(spark: SparkSession, folder: str, as_of: str = time_travel.DEFAULT_AS_OF) -> DataFrame:
+    """Customers overdue for their next order at a chosen moment."""
+    events = time_travel.events_as_of(_events(spark, folder), as_of)
+    return analytics.requestor_churn_risk(requestors.requestor_orders(events), as_of)
+
+
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of consecutive status pairs within orders."""
     return analytics.status_transition_counts(_events(spark, folder))
