@@ -50,13 +50,23 @@ def load_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         write_version(spark, bad, table_path(spark, "feed_quarantine", root))
         valid = parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
         path = table_path(spark, "feed_log", root)
-        write_clustered_log(valid, path, mode="overwrite", partition_by="file_name")
+        write_clustered_log(valid, path, mode="overwrite", partition_by="file_name", spread=_tasks_per_file(valid))
     finally:
         parsed.unpersist()
     # Read back with the written schema, so the file-name partition stays a string.
     return spark.read.schema(valid.schema).parquet(path).select(*valid.columns)
 
 
+# Rows of one feed file that one write task should handle.
+ROWS_PER_WRITE_TASK = 1_000_000
+
+
+def _tasks_per_file(rows: DataFrame) -> int:
+    """Write tasks per feed file: enough that none handles more than ROWS_PER_WRITE_TASK rows."""
+    largest = rows.groupBy("file_name").count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-largest // ROWS_PER_WRITE_TASK))
+
+
 def full_log(order_events: DataFrame, feed_log: DataFrame) -> DataFrame:
     """The stored log plus loaded feed rows, as six event columns ('' for no partner)."""
     return conform_events(order_events).unionByName(feed_log.select(*EVENT_COLUMNS))
