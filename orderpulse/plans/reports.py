@@ -57,14 +57,45 @@ def _stage_averages() -> list:
     ]
 
 
-def delivery_statistics_from_facts(facts: DataFrame) -> DataFrame:
-    """Aggregate per-order facts (with status counts) into the delivery report."""
-    agg = facts.groupBy(*ORDER_GROUP).agg(
+def delivery_group_sums(facts: DataFrame) -> DataFrame:
+    """Per report group: order count, status sums and the sum and count behind each average.
+
+    Every column adds up across disjoint sets of orders, so the sums of a
+    union of order sets are the column-wise sums of their group sums.
+    """
+    return facts.groupBy(*ORDER_GROUP).agg(
         F.count(F.lit(1)).alias("total_orders"),
         *[F.sum(c).alias(c) for c in STATUS_COLUMNS],
         *_stage_aggs(),
     )
-    return agg.select(*ORDER_GROUP, "total_orders", *STATUS_COLUMNS, *_stage_averages())
+
+
+SUM_COLUMNS = ["total_orders"] + STATUS_COLUMNS + [
+    f"_{kind}_{minutes}" for minutes in STAGE_COLUMNS.values() for kind in ("s", "n")
+]
+
+
+def add_group_sums(base: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``base + added - removed`` per report group; groups left without orders are dropped.
+
+    Used to keep a stored report current: ``added`` holds the group sums of
+    recomputed orders, ``removed`` those of the same orders as stored
+    before, so only those orders are aggregated, never the whole table.
+    """
+    negated = removed.select(*ORDER_GROUP, *[(-F.col(c)).alias(c) for c in SUM_COLUMNS])
+    parts = base.select(*ORDER_GROUP, *SUM_COLUMNS).unionByName(added.select(*ORDER_GROUP, *SUM_COLUMNS))
+    merged = parts.unionByName(negated).groupBy(*ORDER_GROUP).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    return merged.filter(F.col("total_orders") > 0)
+
+
+def delivery_statistics_from_sums(sums: DataFrame) -> DataFrame:
+    """The delivery report (23 columns) from per-group sums."""
+    return sums.select(*ORDER_GROUP, "total_orders", *STATUS_COLUMNS, *_stage_averages())
+
+
+def delivery_statistics_from_facts(facts: DataFrame) -> DataFrame:
+    """Aggregate per-order facts (with status counts) into the delivery report."""
+    return delivery_statistics_from_sums(delivery_group_sums(facts))
 
 
 def delivery_statistics(events: DataFrame) -> DataFrame:

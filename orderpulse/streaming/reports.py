@@ -8,8 +8,11 @@ so a batch replayed after a failure rewrites the same data instead of
 adding it twice.
 
 The reports are kept correct when late events arrive: a batch recomputes
-the facts of the orders it touches from the whole stored log, replaces
-those orders' rows in a per-order (or per-pair) table, and re-aggregates.
+the facts of the orders it touches from the whole stored log and replaces
+those orders' rows in a per-order (or per-pair) table.  The delivery
+report then moves by the difference of the touched orders' group sums;
+the per-customer report, whose most-used PIN and partner do not add up,
+is re-aggregated.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.orders import order_facts
 from orderpulse.operators.requestors import requestor_orders, requestor_statistics_from_pairs
-from orderpulse.plans.reports import delivery_statistics_from_facts
+from orderpulse.plans.reports import add_group_sums, delivery_group_sums, delivery_statistics_from_sums
 from orderpulse.sources.feed import parse_feed_lines
 from orderpulse.sources.tables import EVENT_COLUMNS, read_version, table_path, table_versions
 
@@ -101,26 +104,37 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
 
     Per batch: store the events, recompute the facts of every touched order
     from all its stored events (a late event can move an order to another
-    group), replace those orders in the per-order facts table and rebuild
-    the report from the facts.
+    group) and replace those orders in the per-order facts table.  The
+    report is kept as per-group sums: the batch adds the group sums of the
+    recomputed orders and subtracts those of the same orders' previous
+    facts, so the aggregation covers only the touched orders.
     """
     log_path = table_path(spark, "stream_delivery_log", root)
     facts_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_facts", root))
-    report_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_statistics", root))
+    sums_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_group_sums", root))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EVENT_COLUMNS)
         log = _append_events(spark, batch, batch_id, log_path)
         touched = _touched_orders(batch)
-        recomputed = order_facts(log.join(touched, "order_id", "left_semi"), with_status_counts=True)
+        recomputed = order_facts(log.join(touched, "order_id", "left_semi"), with_status_counts=True).persist()
         old = facts_table.previous(batch_id)
-        facts = recomputed if old is None else old.join(touched, "order_id", "left_anti").unionByName(recomputed)
+        if old is None:
+            facts, sums = recomputed, delivery_group_sums(recomputed)
+        else:
+            stale = old.join(touched, "order_id", "left_semi")
+            facts = old.join(touched, "order_id", "left_anti").unionByName(recomputed)
+            sums = add_group_sums(
+                sums_table.previous(batch_id), delivery_group_sums(recomputed), delivery_group_sums(stale)
+            )
+        # Both tables are read only at versions written by earlier batches, so
+        # a replayed batch rewrites the same two versions with the same rows.
+        sums_table.write(sums, batch_id)
         facts_table.write(facts, batch_id)
-        current = facts_table.previous(batch_id + 1)
-        report_table.write(delivery_statistics_from_facts(current), batch_id)
+        recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
-    return report_table.latest()
+    return delivery_statistics_from_sums(sums_table.latest())
 
 
 def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
