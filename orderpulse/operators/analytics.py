@@ -182,6 +182,53 @@ def partner_daily_workload(events: DataFrame) -> DataFrame:
     )
 
 
+# Statuses after which a partner is free to take another order.
+PARTNER_FREE_STATUSES = [DELIVERED, RETURNED, CANCELLED]
+
+
+def partner_idle_time(events: DataFrame) -> DataFrame:
+    """Per partner and day: gaps between finishing one order and accepting the next.
+
+    A partner's steps are its Accepted events and the events that free it
+    (Delivered, Returned, Cancelled), repeated rows collapsed, ordered by
+    time with a finish before an acceptance at the same instant.  An idle
+    gap is a finish directly followed by the acceptance of another order on
+    the same calendar day; gaps across midnight are off time, not idle time.
+    Neighbours are found per partner and hour (see
+    :mod:`orderpulse.operators.sequences`), so a busy partner is not sorted
+    in one task.  Returns ``partner_id, day, idle_gaps, avg_idle_minutes,
+    max_idle_minutes``.
+    """
+    kind = F.when(is_status(ACCEPTED), F.lit(1)).otherwise(F.lit(0))
+    steps = (
+        events.filter(has_partner() & F.col("status").isin(ACCEPTED, *PARTNER_FREE_STATUSES))
+        .select("partner_id", "event_ts", kind.alias("kind"), "order_id")
+        .distinct()
+        .withColumn("step", F.struct("event_ts", "kind", "order_id"))
+    )
+    pairs = consecutive_pairs(
+        steps, "partner_id", ["event_ts", "kind", "order_id"], "step", bucket=F.date_trunc("hour", "event_ts")
+    )
+    gap_us = F.expr("(to_value.event_ts - from_value.event_ts) div interval '0.000001' second")
+    idle = pairs.filter(
+        (F.col("from_value.kind") == 0)
+        & (F.col("to_value.kind") == 1)
+        & (F.col("from_value.order_id") != F.col("to_value.order_id"))
+        & (F.to_date("from_value.event_ts") == F.to_date("to_value.event_ts"))
+    ).select("partner_id", F.to_date("from_value.event_ts").alias("day"), gap_us.alias("_us"))
+    minute = 60_000_000
+    agg = idle.groupBy("partner_id", "day").agg(
+        F.count(F.lit(1)).alias("idle_gaps"), F.sum("_us").alias("_s"), F.max("_us").alias("_m")
+    )
+    return agg.select(
+        "partner_id",
+        "day",
+        "idle_gaps",
+        round_half_away(F.col("_s"), F.col("idle_gaps") * F.lit(minute)).cast("decimal(12,2)").alias("avg_idle_minutes"),
+        round_half_away(F.col("_m"), F.lit(minute)).cast("decimal(12,2)").alias("max_idle_minutes"),
+    )
+
+
 def hourly_demand(keys: DataFrame) -> DataFrame:
     """Orders per PIN and hour of day of order time, with the PIN's share."""
     counts = keys.groupBy("pin_code", F.hour("pending_ts").alias("hour_of_day")).agg(

@@ -228,6 +228,11 @@ def partner_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.partner_daily_workload(_events(spark, folder))
 
 
+def partner_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes partners wait between finishing one order and accepting the next, per day."""
+    return analytics.partner_idle_time(_events(spark, folder))
+
+
 def hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Order demand per PIN and hour of day."""
     return analytics.hourly_demand(orders.order_keys(_events(spark, folder)))
