@@ -116,6 +116,51 @@ def requestor_statistics_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+# Per-requestor columns that add up over pairs.
+REQUESTOR_SUM_COLUMNS = ["total_orders_placed", "total_delivered", "total_cancelled", "total_delivery_failed", "_s", "_m"]
+
+
+def requestor_sums(pairs: DataFrame) -> DataFrame:
+    """Per requestor: the additive columns of the report (counts and minute sums)."""
+    return _pair_minutes(pairs).groupBy("requestor_id").agg(
+        F.count(F.lit(1)).alias("total_orders_placed"),
+        F.count("delivered_ts").alias("total_delivered"),
+        F.count_if("is_cancelled").alias("total_cancelled"),
+        F.count_if("is_failed").alias("total_delivery_failed"),
+        F.sum("_minutes").alias("_s"),
+        F.count("_minutes").alias("_m"),
+    )
+
+
+def requestor_value_counts(pairs: DataFrame, value: str) -> DataFrame:
+    """Pairs per (requestor, non-null ``value``) as ``_n``; these add up over pairs too."""
+    return pairs.filter(F.col(value).isNotNull()).groupBy("requestor_id", value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def most_frequent(counts: DataFrame, value: str, name: str) -> DataFrame:
+    """Per requestor: the ``value`` with the most pairs, ties to the smallest."""
+    best = F.min(F.struct((-F.col("_n")).alias("rank"), F.col(value).alias("value")))
+    return counts.groupBy("requestor_id").agg(best["value"].alias(name))
+
+
+def requestor_statistics_from_parts(sums: DataFrame, pin_counts: DataFrame, partner_counts: DataFrame) -> DataFrame:
+    """The per-customer report from its additive parts (see :func:`requestor_sums`)."""
+    top_pin = most_frequent(pin_counts, "pin_code", "most_used_pin")
+    top_partner = most_frequent(partner_counts, "partner_id", "most_frequent_partner_id")
+    return sums.join(top_pin, "requestor_id", "left").join(top_partner, "requestor_id", "left").select(
+        "requestor_id",
+        "total_orders_placed",
+        "total_delivered",
+        "total_cancelled",
+        "total_delivery_failed",
+        rounded_percentage(F.col("total_cancelled"), F.col("total_orders_placed")).alias("cancellation_rate"),
+        rounded_percentage(F.col("total_delivery_failed"), F.col("total_orders_placed")).alias("failure_rate"),
+        rounded_average(F.col("_s"), F.col("_m")).alias("avg_time_to_deliver"),
+        "most_used_pin",
+        "most_frequent_partner_id",
+    )
+
+
 def rank_by_frequency(pairs: DataFrame, value: str) -> DataFrame:
     """Rank each requestor's non-null ``value`` by the number of pairs holding it.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.expressions import STATUS_COLUMNS, rounded_average
+from orderpulse.operators.incremental import add_by_difference
 from orderpulse.operators.orders import ORDER_GROUP, keys_from_summary, order_facts, order_summary
 from orderpulse.operators.requestors import requestor_orders, requestor_statistics_from_pairs
 
@@ -80,12 +81,9 @@ def add_group_sums(base: DataFrame, added: DataFrame, removed: DataFrame) -> Dat
 
     Used to keep a stored report current: ``added`` holds the group sums of
     recomputed orders, ``removed`` those of the same orders as stored
-    before, so only those orders are aggregated, never the whole table.
+    before, so only those orders and their groups are aggregated.
     """
-    negated = removed.select(*ORDER_GROUP, *[(-F.col(c)).alias(c) for c in SUM_COLUMNS])
-    parts = base.select(*ORDER_GROUP, *SUM_COLUMNS).unionByName(added.select(*ORDER_GROUP, *SUM_COLUMNS))
-    merged = parts.unionByName(negated).groupBy(*ORDER_GROUP).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    return merged.filter(F.col("total_orders") > 0)
+    return add_by_difference(base, added, removed, ORDER_GROUP, SUM_COLUMNS, "total_orders")
 
 
 def delivery_statistics_from_sums(sums: DataFrame) -> DataFrame:

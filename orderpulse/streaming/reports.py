@@ -9,10 +9,10 @@ adding it twice.
 
 The reports are kept correct when late events arrive: a batch recomputes
 the facts of the orders it touches from the whole stored log and replaces
-those orders' rows in a per-order (or per-pair) table.  The delivery
-report then moves by the difference of the touched orders' group sums;
-the per-customer report, whose most-used PIN and partner do not add up,
-is re-aggregated.
+those orders' rows in a per-order (or per-pair) table.  Both reports
+are kept as additive tables that move by the difference between the
+touched rows' new and old values, so a batch aggregates only what it
+touched.
 """
 
 from __future__ import annotations
@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.operators.orders import order_facts
-from orderpulse.operators.requestors import requestor_orders, requestor_statistics_from_pairs
+from orderpulse.operators.incremental import add_by_difference
+from orderpulse.operators.requestors import (
+    REQUESTOR_SUM_COLUMNS,
+    requestor_orders,
+    requestor_statistics_from_parts,
+    requestor_sums,
+    requestor_value_counts,
+)
 from orderpulse.plans.reports import add_group_sums, delivery_group_sums, delivery_statistics_from_sums
 from orderpulse.sources.feed import parse_feed_lines
 from orderpulse.sources.tables import EVENT_COLUMNS, read_version, table_path, table_versions
@@ -142,25 +149,62 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
 
     Per batch: recompute every (requestor, order) pair of the touched
     orders, since a late event can change the final partner of every
-    requestor of an order, replace them in the pair table and re-aggregate.
+    requestor of an order, and replace them in the pair table.  The report
+    is kept as three additive tables (per-requestor counts and minute sums,
+    pairs per requestor and PIN, pairs per requestor and partner), each
+    moved by the difference between the recomputed pairs and the same
+    pairs as stored before; the most-used PIN and partner are read off the
+    count tables.
     """
     log_path = table_path(spark, "stream_requestor_log", root)
     pairs_table = _IncrementalTable(spark, table_path(spark, "stream_requestor_pairs", root))
-    report_table = _IncrementalTable(spark, table_path(spark, "stream_requestor_statistics", root))
+    parts = [
+        (
+            _IncrementalTable(spark, table_path(spark, "stream_requestor_sums", root)),
+            requestor_sums,
+            ["requestor_id"],
+            REQUESTOR_SUM_COLUMNS,
+            "total_orders_placed",
+        ),
+        (
+            _IncrementalTable(spark, table_path(spark, "stream_requestor_pin_counts", root)),
+            lambda pairs: requestor_value_counts(pairs, "pin_code"),
+            ["requestor_id", "pin_code"],
+            ["_n"],
+            "_n",
+        ),
+        (
+            _IncrementalTable(spark, table_path(spark, "stream_requestor_partner_counts", root)),
+            lambda pairs: requestor_value_counts(pairs, "partner_id"),
+            ["requestor_id", "partner_id"],
+            ["_n"],
+            "_n",
+        ),
+    ]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EVENT_COLUMNS)
         log = _append_events(spark, batch, batch_id, log_path)
         touched = _touched_orders(batch)
-        recomputed = requestor_orders(log.join(touched, "order_id", "left_semi"))
+        recomputed = requestor_orders(log.join(touched, "order_id", "left_semi")).persist()
         old = pairs_table.previous(batch_id)
+        stale = None if old is None else old.join(touched, "order_id", "left_semi")
+        # Every table is read only at versions written by earlier batches, so
+        # a replayed batch rewrites the same versions with the same rows.
+        for table, build, keys, columns, count_column in parts:
+            if stale is None:
+                table.write(build(recomputed), batch_id)
+            else:
+                moved = add_by_difference(
+                    table.previous(batch_id), build(recomputed), build(stale), keys, columns, count_column
+                )
+                table.write(moved, batch_id)
         pairs = recomputed if old is None else old.join(touched, "order_id", "left_anti").unionByName(recomputed)
         pairs_table.write(pairs, batch_id)
-        current = pairs_table.previous(batch_id + 1)
-        report_table.write(requestor_statistics_from_pairs(current), batch_id)
+        recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
-    return report_table.latest()
+    return requestor_statistics_from_parts(*[table.latest() for table, *_ in parts])
 
 
 def status_counts_hourly(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:

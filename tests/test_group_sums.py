@@ -47,3 +47,34 @@ def test_groups_emptied_by_a_difference_are_dropped(spark):
     events = read_order_events(spark, data_dir("odd"))
     sums = delivery_group_sums(_facts(events))
     assert add_group_sums(sums, sums.limit(0), sums).count() == 0
+
+
+def test_customer_report_from_parts_equals_one_aggregation(spark):
+    from orderpulse.operators.incremental import add_by_difference
+    from orderpulse.operators.requestors import (
+        REQUESTOR_SUM_COLUMNS,
+        requestor_orders,
+        requestor_statistics_from_pairs,
+        requestor_statistics_from_parts,
+        requestor_sums,
+        requestor_value_counts,
+    )
+
+    events = read_order_events(spark, data_dir("odd"))
+    pairs = requestor_orders(events)
+    whole = [requestor_sums(pairs), requestor_value_counts(pairs, "pin_code"), requestor_value_counts(pairs, "partner_id")]
+    assert _rows(requestor_statistics_from_parts(*whole)) == _rows(requestor_statistics_from_pairs(pairs))
+
+    # Moving from "every pair but a third of the orders" to all pairs by difference.
+    held = pairs.filter(F.pmod(F.hash("order_id"), F.lit(3)) == 0)
+    rest = pairs.join(held.select("order_id"), "order_id", "left_anti")
+    specs = [
+        (requestor_sums, ["requestor_id"], REQUESTOR_SUM_COLUMNS, "total_orders_placed"),
+        (lambda p: requestor_value_counts(p, "pin_code"), ["requestor_id", "pin_code"], ["_n"], "_n"),
+        (lambda p: requestor_value_counts(p, "partner_id"), ["requestor_id", "partner_id"], ["_n"], "_n"),
+    ]
+    moved = [
+        add_by_difference(build(rest), build(held), build(held.limit(0)), keys, columns, count_column)
+        for build, keys, columns, count_column in specs
+    ]
+    assert _rows(requestor_statistics_from_parts(*moved)) == _rows(requestor_statistics_from_pairs(pairs))
