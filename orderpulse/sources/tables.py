@@ -121,6 +121,22 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` with a committed partition folder under ``path``.
+
+    A dynamic partition overwrite moves a partition folder into place only
+    when its job commits, so a listed folder holds complete data.
+    """
+    if not _path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+    return sorted(name[len(prefix):] for name in names if name.startswith(prefix))
+
+
 def table_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a versioned table, oldest first."""
     if not _path_exists(spark, path):

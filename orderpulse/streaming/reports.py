@@ -31,7 +31,7 @@ from orderpulse.operators.requestors import (
 )
 from orderpulse.plans.reports import add_group_sums, delivery_group_sums, delivery_statistics_from_sums
 from orderpulse.sources.feed import parse_feed_lines
-from orderpulse.sources.tables import EVENT_COLUMNS, read_version, table_path, table_versions
+from orderpulse.sources.tables import EVENT_COLUMNS, read_version, partition_values, table_path, table_versions
 
 
 
@@ -93,6 +93,34 @@ class _IncrementalTable:
         return read_version(self.spark, self.path)
 
 
+class _DeltaTable:
+    """Rows recomputed per order, stored under the batch that recomputed them.
+
+    A batch writes only the rows of the orders it touched, so nothing else
+    is rewritten.  The current rows of an order are those of the latest
+    batch that wrote it.  A replayed batch overwrites its own folder and
+    reads only earlier batches, so it writes the same rows again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(self.path)
+
+    def rows_before(self, batch_id: int, orders: DataFrame) -> DataFrame | None:
+        """Current rows of ``orders`` as of the end of the previous batch (None before any write)."""
+        if not any(int(v) < batch_id for v in partition_values(self.spark, self.path, "batch_id")):
+            return None
+        rows = self.spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
+        rows = rows.join(orders, "order_id", "left_semi")
+        newest = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, ["order_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def _append_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store a batch of events under its batch id and return the whole stored log."""
     batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
@@ -117,7 +145,7 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
     facts, so the aggregation covers only the touched orders.
     """
     log_path = table_path(spark, "stream_delivery_log", root)
-    facts_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_facts", root))
+    facts_table = _DeltaTable(spark, table_path(spark, "stream_delivery_facts", root))
     sums_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_group_sums", root))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -125,19 +153,17 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
         log = _append_events(spark, batch, batch_id, log_path)
         touched = _touched_orders(batch)
         recomputed = order_facts(log.join(touched, "order_id", "left_semi"), with_status_counts=True).persist()
-        old = facts_table.previous(batch_id)
-        if old is None:
-            facts, sums = recomputed, delivery_group_sums(recomputed)
+        stale = facts_table.rows_before(batch_id, touched)
+        stale = recomputed.limit(0) if stale is None else stale
+        base = sums_table.previous(batch_id)
+        if base is None:
+            sums = delivery_group_sums(recomputed)
         else:
-            stale = old.join(touched, "order_id", "left_semi")
-            facts = old.join(touched, "order_id", "left_anti").unionByName(recomputed)
-            sums = add_group_sums(
-                sums_table.previous(batch_id), delivery_group_sums(recomputed), delivery_group_sums(stale)
-            )
-        # Both tables are read only at versions written by earlier batches, so
-        # a replayed batch rewrites the same two versions with the same rows.
+            sums = add_group_sums(base, delivery_group_sums(recomputed), delivery_group_sums(stale))
+        # Both tables are read only as written by earlier batches, so a
+        # replayed batch rewrites the same rows.
         sums_table.write(sums, batch_id)
-        facts_table.write(facts, batch_id)
+        facts_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
@@ -157,7 +183,7 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
     count tables.
     """
     log_path = table_path(spark, "stream_requestor_log", root)
-    pairs_table = _IncrementalTable(spark, table_path(spark, "stream_requestor_pairs", root))
+    pairs_table = _DeltaTable(spark, table_path(spark, "stream_requestor_pairs", root))
     parts = [
         (
             _IncrementalTable(spark, table_path(spark, "stream_requestor_sums", root)),
@@ -187,20 +213,17 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         log = _append_events(spark, batch, batch_id, log_path)
         touched = _touched_orders(batch)
         recomputed = requestor_orders(log.join(touched, "order_id", "left_semi")).persist()
-        old = pairs_table.previous(batch_id)
-        stale = None if old is None else old.join(touched, "order_id", "left_semi")
-        # Every table is read only at versions written by earlier batches, so
-        # a replayed batch rewrites the same versions with the same rows.
+        stale = pairs_table.rows_before(batch_id, touched)
+        stale = recomputed.limit(0) if stale is None else stale
+        # Every table is read only as written by earlier batches, so a
+        # replayed batch rewrites the same rows.
         for table, build, keys, columns, count_column in parts:
-            if stale is None:
+            base = table.previous(batch_id)
+            if base is None:
                 table.write(build(recomputed), batch_id)
             else:
-                moved = add_by_difference(
-                    table.previous(batch_id), build(recomputed), build(stale), keys, columns, count_column
-                )
-                table.write(moved, batch_id)
-        pairs = recomputed if old is None else old.join(touched, "order_id", "left_anti").unionByName(recomputed)
-        pairs_table.write(pairs, batch_id)
+                table.write(add_by_difference(base, build(recomputed), build(stale), keys, columns, count_column), batch_id)
+        pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
