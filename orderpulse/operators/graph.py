@@ -2,7 +2,10 @@
 
 Nodes are requestors; two requestors are linked when both have rows with
 the same order_id.  Components are found by min-label propagation over a
-bipartite requestor-order edge list, iterated to a fixed point.  Only
+bipartite requestor-order edge list, iterated to a fixed point.  After
+each propagation step every label also jumps to its own label's label
+(labels are requestor ids of the same component), so a long chain of
+shared orders settles in about log(length) rounds instead of length.  Only
 orders with two or more requestors can link anyone, so the edge list is
 the small shared-order subgraph, not the whole log.  Each round is two
 shuffled aggregations; lineage is cut with ``checkpoint()`` every round
@@ -29,18 +32,24 @@ def requestor_linked_accounts(events: DataFrame, max_rounds: int = 1000) -> Data
     labels = edges.select("requestor_id").distinct().withColumn("label", F.col("requestor_id")).checkpoint()
     for _ in range(max_rounds):
         order_labels = edges.join(labels, "requestor_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        updated = (
+        spread = (
             edges.join(order_labels, "order_id")
             .groupBy("requestor_id")
             .agg(F.min("label").alias("label"))
         )
-        updated = updated.checkpoint()
+        jumped = spread.alias("s").join(spread.alias("p"), F.col("s.label") == F.col("p.requestor_id"), "left")
+        updated = jumped.select(
+            F.col("s.requestor_id").alias("requestor_id"),
+            F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"),
+        ).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "requestor_id").filter(
             F.col("label") < F.col("_old")
         )
         labels = updated
         if changed.isEmpty():
             break
+    else:
+        raise RuntimeError(f"linked accounts did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "requestor_id", F.col("label").alias("cluster_id"), "cluster_size"

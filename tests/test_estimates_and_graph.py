@@ -75,3 +75,25 @@ def test_linked_accounts_match_union_find(spark, scale):
     )
     got = sorted(tuple(r) for r in jobs.requestor_linked_accounts(spark, folder).collect())
     assert got == expected
+
+
+def test_long_chain_of_shared_orders_settles_in_few_rounds(spark):
+    from orderpulse.operators.graph import requestor_linked_accounts
+
+    # Order i is shared by customers i and i+1: one chain of 300 accounts.
+    rows = [(f"O{i:04d}", f"R{j:04d}") for i in range(299) for j in (i, i + 1)]
+    events = spark.createDataFrame(rows, "order_id string, requestor_id string")
+    got = requestor_linked_accounts(events, max_rounds=15).collect()
+    assert len(got) == 300
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {("R0000", 300)}
+
+
+def test_linked_accounts_refuse_to_return_unsettled_clusters(spark):
+    import pytest
+
+    from orderpulse.operators.graph import requestor_linked_accounts
+
+    rows = [(f"O{i:04d}", f"R{j:04d}") for i in range(63) for j in (i, i + 1)]
+    events = spark.createDataFrame(rows, "order_id string, requestor_id string")
+    with pytest.raises(RuntimeError):
+        requestor_linked_accounts(events, max_rounds=1)
