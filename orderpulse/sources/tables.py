@@ -94,9 +94,11 @@ def write_clustered_log(
 ) -> None:
     """Write events clustered by order and time, so per-order reads touch few files.
 
-    Rows are hash-partitioned by ``order_id`` and sorted by (order_id,
-    event_ts) inside each file; Parquet min/max statistics on ``order_id``
-    then let later reads skip most row groups.  With ``partition_by`` (one
+    Rows are range-partitioned on (order_id, event_ts) and sorted inside
+    each file, so files cover disjoint order-id ranges and Parquet min/max
+    statistics on ``order_id`` let later reads skip most row groups.  The
+    range bounds are sampled over both columns, so an order id holding a
+    large share of rows is split by time over several tasks.  With ``partition_by`` (one
     folder per value, rewritten by dynamic overwrite) each value's rows go
     to at most ``spread`` tasks, chosen by a hash of the order id: a large
     value is still split, and a small one does not become hundreds of tiny
@@ -109,7 +111,7 @@ def write_clustered_log(
         )
         writer = clustered.write.mode(mode).partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     else:
-        clustered = events.repartition("order_id").sortWithinPartitions("order_id", "event_ts")
+        clustered = events.repartitionByRange("order_id", "event_ts").sortWithinPartitions("order_id", "event_ts")
         writer = clustered.write.mode(mode)
     writer.parquet(path)
 
