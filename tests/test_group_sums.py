@@ -78,3 +78,18 @@ def test_customer_report_from_parts_equals_one_aggregation(spark):
         for build, keys, columns, count_column in specs
     ]
     assert _rows(requestor_statistics_from_parts(*moved)) == _rows(requestor_statistics_from_pairs(pairs))
+
+
+def test_difference_matches_null_keys(spark):
+    from orderpulse.operators.incremental import add_by_difference
+
+    schema = "k string, n long, s long"
+    base = spark.createDataFrame([(None, 2, 10), ("a", 1, 5), ("b", 3, 3)], schema)
+    added = spark.createDataFrame([(None, 1, 7), ("c", 1, 1)], schema)
+    removed = spark.createDataFrame([(None, 1, 4), ("a", 1, 5)], schema)
+    got = sorted(
+        (tuple(r) for r in add_by_difference(base, added, removed, ["k"], ["n", "s"], "n").collect()),
+        key=lambda row: (row[0] is not None, str(row[0])),
+    )
+    # The null key moves like any other key; "a" loses its only row and goes away.
+    assert got == [(None, 2, 13), ("b", 3, 3), ("c", 1, 1)]
