@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators.orders import order_facts
-from orderpulse.operators.incremental import add_by_difference
+from orderpulse.operators.orders import ORDER_GROUP, order_facts
 from orderpulse.operators.requestors import (
     REQUESTOR_SUM_COLUMNS,
     requestor_orders,
@@ -29,9 +28,9 @@ from orderpulse.operators.requestors import (
     requestor_sums,
     requestor_value_counts,
 )
-from orderpulse.plans.reports import add_group_sums, delivery_group_sums, delivery_statistics_from_sums
+from orderpulse.plans.reports import SUM_COLUMNS, delivery_group_sums, delivery_statistics_from_sums
 from orderpulse.sources.feed import parse_feed_lines
-from orderpulse.sources.tables import EVENT_COLUMNS, read_version, partition_values, table_path, table_versions
+from orderpulse.sources.tables import EVENT_COLUMNS, partition_values, read_version, table_path, table_versions
 
 
 
@@ -121,6 +120,56 @@ class _DeltaTable:
         return rows.join(newest, ["order_id", "batch_id"], "left_semi").drop("batch_id")
 
 
+class _KeyedSums:
+    """One row per key of additive columns, stored as per-batch changes.
+
+    A batch moves the table by a difference (rows to add and rows to take
+    away) and writes new rows only for the keys that difference touches; a
+    row whose count is 0 marks a key that went away.  The current row of a
+    key is the one from the latest batch that wrote it, so no batch
+    rewrites untouched keys.  A replayed batch overwrites its own folder
+    and reads only earlier batches, so it writes the same rows again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], columns: list[str], count_column: str):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+        self.columns = columns
+        self.count_column = count_column
+
+    def _rows(self, before: int | None = None) -> DataFrame | None:
+        batches = [int(v) for v in partition_values(self.spark, self.path, "batch_id")]
+        if not any(before is None or b < before for b in batches):
+            return None
+        rows = self.spark.read.parquet(self.path)
+        return rows if before is None else rows.filter(F.col("batch_id") < before)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.columns), "batch_id").alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in self.columns])
+
+    def move(self, added: DataFrame, removed: DataFrame, batch_id: int) -> None:
+        negated = removed.select(*self.keys, *[(-F.col(c)).alias(c) for c in self.columns])
+        parts = added.select(*self.keys, *self.columns).unionByName(negated)
+        earlier = self._rows(before=batch_id)
+        if earlier is not None:
+            touched = parts.select(*self.keys).distinct()
+            match = [F.col(f"e.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
+            current = self._latest(earlier.alias("e").join(touched.alias("t"), match, "left_semi"))
+            parts = current.unionByName(parts)
+        moved = parts.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.columns])
+        moved.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(self.path)
+
+    def current(self) -> DataFrame:
+        rows = self._rows()
+        if rows is None:
+            raise FileNotFoundError(f"nothing stored under {self.path}")
+        return self._latest(rows).filter(F.col(self.count_column) > 0)
+
+
 def _append_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store a batch of events under its batch id and return the whole stored log."""
     batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
@@ -146,7 +195,9 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
     """
     log_path = table_path(spark, "stream_delivery_log", root)
     facts_table = _DeltaTable(spark, table_path(spark, "stream_delivery_facts", root))
-    sums_table = _IncrementalTable(spark, table_path(spark, "stream_delivery_group_sums", root))
+    sums_table = _KeyedSums(
+        spark, table_path(spark, "stream_delivery_group_sums", root), ORDER_GROUP, SUM_COLUMNS, "total_orders"
+    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EVENT_COLUMNS)
@@ -155,19 +206,14 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
         recomputed = order_facts(log.join(touched, "order_id", "left_semi"), with_status_counts=True).persist()
         stale = facts_table.rows_before(batch_id, touched)
         stale = recomputed.limit(0) if stale is None else stale
-        base = sums_table.previous(batch_id)
-        if base is None:
-            sums = delivery_group_sums(recomputed)
-        else:
-            sums = add_group_sums(base, delivery_group_sums(recomputed), delivery_group_sums(stale))
         # Both tables are read only as written by earlier batches, so a
         # replayed batch rewrites the same rows.
-        sums_table.write(sums, batch_id)
+        sums_table.move(delivery_group_sums(recomputed), delivery_group_sums(stale), batch_id)
         facts_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
-    return delivery_statistics_from_sums(sums_table.latest())
+    return delivery_statistics_from_sums(sums_table.current())
 
 
 def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
@@ -186,25 +232,30 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
     pairs_table = _DeltaTable(spark, table_path(spark, "stream_requestor_pairs", root))
     parts = [
         (
-            _IncrementalTable(spark, table_path(spark, "stream_requestor_sums", root)),
+            _KeyedSums(
+                spark,
+                table_path(spark, "stream_requestor_sums", root),
+                ["requestor_id"],
+                REQUESTOR_SUM_COLUMNS,
+                "total_orders_placed",
+            ),
             requestor_sums,
-            ["requestor_id"],
-            REQUESTOR_SUM_COLUMNS,
-            "total_orders_placed",
         ),
         (
-            _IncrementalTable(spark, table_path(spark, "stream_requestor_pin_counts", root)),
+            _KeyedSums(
+                spark, table_path(spark, "stream_requestor_pin_counts", root), ["requestor_id", "pin_code"], ["_n"], "_n"
+            ),
             lambda pairs: requestor_value_counts(pairs, "pin_code"),
-            ["requestor_id", "pin_code"],
-            ["_n"],
-            "_n",
         ),
         (
-            _IncrementalTable(spark, table_path(spark, "stream_requestor_partner_counts", root)),
+            _KeyedSums(
+                spark,
+                table_path(spark, "stream_requestor_partner_counts", root),
+                ["requestor_id", "partner_id"],
+                ["_n"],
+                "_n",
+            ),
             lambda pairs: requestor_value_counts(pairs, "partner_id"),
-            ["requestor_id", "partner_id"],
-            ["_n"],
-            "_n",
         ),
     ]
 
@@ -217,17 +268,13 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         stale = recomputed.limit(0) if stale is None else stale
         # Every table is read only as written by earlier batches, so a
         # replayed batch rewrites the same rows.
-        for table, build, keys, columns, count_column in parts:
-            base = table.previous(batch_id)
-            if base is None:
-                table.write(build(recomputed), batch_id)
-            else:
-                table.write(add_by_difference(base, build(recomputed), build(stale), keys, columns, count_column), batch_id)
+        for table, build in parts:
+            table.move(build(recomputed), build(stale), batch_id)
         pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
-    return requestor_statistics_from_parts(*[table.latest() for table, *_ in parts])
+    return requestor_statistics_from_parts(*[table.current() for table, _ in parts])
 
 
 def status_counts_hourly(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
