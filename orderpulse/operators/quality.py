@@ -115,3 +115,33 @@ def late_arriving_events(events: DataFrame) -> DataFrame:
             F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders"),
         )
     )
+
+
+# Statuses that close an order, and statuses that mean it was opened again.
+CLOSING_STATUSES = ["Delivered", "Cancelled"]
+REOPENING_STATUSES = ["PendingAssignment", "Accepted"]
+
+
+def order_reopen_events(events: DataFrame) -> DataFrame:
+    """Orders with a PendingAssignment or Accepted event after they were first closed.
+
+    An order is closed by its earliest Delivered or Cancelled event (ties at
+    one instant name the smaller status).  Returns ``order_id, closed_ts,
+    closed_status, reopen_events, first_reopen_ts``, counting reopening
+    events strictly after the close, repeated rows included.  The close
+    time is one partial aggregate per order; the join then meets each
+    reopening event with its order's single close row, so a heavy order is
+    streamed past one row rather than buffered.
+    """
+    closes = (
+        events.filter(F.col("status").isin(*CLOSING_STATUSES))
+        .groupBy("order_id")
+        .agg(F.min(F.struct("event_ts", "status")).alias("_close"))
+        .select("order_id", F.col("_close.event_ts").alias("closed_ts"), F.col("_close.status").alias("closed_status"))
+    )
+    reopens = events.filter(F.col("status").isin(*REOPENING_STATUSES)).select("order_id", "event_ts")
+    late = reopens.join(closes, "order_id").filter(F.col("event_ts") > F.col("closed_ts"))
+    return late.groupBy("order_id", "closed_ts", "closed_status").agg(
+        F.count(F.lit(1)).alias("reopen_events"), F.min("event_ts").alias("first_reopen_ts")
+    )
+

@@ -371,6 +371,11 @@ def events_before_order_time(spark: SparkSession, folder: str) -> DataFrame:
     return quality.events_before_order_time(_events(spark, folder))
 
 
+def order_reopen_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders opened again (pending or accepted) after being delivered or cancelled."""
+    return quality.order_reopen_events(_events(spark, folder))
+
+
 def reassigned_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders handled by more than one partner."""
     return quality.reassigned_orders(_events(spark, folder))
