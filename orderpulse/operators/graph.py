@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.sources.tables import storage_root
+
 
 def shared_order_edges(events: DataFrame) -> DataFrame:
     """Distinct (order_id, requestor_id) pairs of orders logged under 2+ requestors."""
@@ -28,6 +30,7 @@ def shared_order_edges(events: DataFrame) -> DataFrame:
 
 def requestor_linked_accounts(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Requestors in clusters of two or more, with the cluster's smallest id and size."""
+    storage_root(events.sparkSession)  # gives a one-machine session its checkpoint folder
     edges = shared_order_edges(events).checkpoint()
     labels = edges.select("requestor_id").distinct().withColumn("label", F.col("requestor_id")).checkpoint()
     for _ in range(max_rounds):

@@ -16,6 +16,7 @@ stay readable for time travel.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +57,21 @@ def conform_events(events: DataFrame) -> DataFrame:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables, from the session's ``spark.checkpoint.dir``."""
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """Shared folder for stored tables, from the session's ``spark.checkpoint.dir``.
+
+    A session that runs on one machine and names no folder gets a new temporary one.  On a
+    cluster the setting is required, because executors can't share a machine's own folder.
+    """
+    context = spark.sparkContext
+    conf_dir = context.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    live_dir = spark.sparkContext.getCheckpointDir()
-    if live_dir:
-        # getCheckpointDir adds a per-application folder; keep tables beside it.
-        return live_dir.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before storing tables")
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderpulse-"))
+    # getCheckpointDir adds a per-application folder; keep tables beside it.
+    return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def namespace_root(spark: SparkSession, source: str) -> str:
