@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from orderpulse.llm.words import slices
+
 BLANKS = r"\t-\r \x85\xa0  -     　"
 PIECE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANKS}\p{{L}}\p{{N}}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
 #: Stretches whose pieces don't depend on their neighbours: a word with the space before it, or other blanks.
@@ -308,15 +310,6 @@ def decode(tokens: np.ndarray, v: Vocabulary) -> np.ndarray:
     return data[_ragged((np.cumsum(v.sizes) - v.sizes)[tokens], sizes)]
 
 
-def _slices(rows: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few MB in ``column`` each, or one row."""
-    sizes = pc.fill_null(pc.binary_length(rows[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(sizes) // SLICE_BYTES
-    cuts = np.flatnonzero(np.diff(part, prepend=-1))
-    for a, b in zip(cuts, [*cuts[1:], len(rows)]):
-        yield rows.slice(a, b - a)
-
-
 def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     offsets = pa.py_buffer(_bounds(sizes).astype(np.int32))
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(np.ascontiguousarray(data))])
@@ -331,7 +324,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part for batch in batches for part in _slices(batch, "text")):
+        for rows in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
             tokens, counts = encode([text or "" for text in rows["text"].to_pylist()], sent.value)
             yield pa.RecordBatch.from_arrays([rows[0], pa.array(counts), _binary(tokens.astype("<u4").view(np.uint8), 4 * counts)], [key, "n_tokens", "tokens"])
 
@@ -344,7 +337,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part for batch in batches for part in _slices(batch, "tokens")):
+        for rows in (part for batch in batches for part in slices(batch, "tokens", SLICE_BYTES)):
             v, column = sent.value, pc.fill_null(rows["tokens"], b"")
             counts = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 4
             tokens = np.frombuffer(b"".join(column.to_pylist()), "<u4").astype(np.int64)

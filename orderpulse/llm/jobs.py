@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, language, quality, sharding, toxicity, url_filter
+from orderpulse.llm import bpe, decontamination, language, near_duplicates, quality, sharding, text_probability, toxicity, url_filter
 from orderpulse.llm.labels import fold
 from orderpulse.sources.tables import read_table
 
@@ -47,6 +47,26 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score", "spans")
 
 
+def document_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document's text, learned from all but fold 1.
+
+    Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+    """
+    docs = read_table(spark, folder, "documents")
+    scored = text_probability.text_probability(docs, fold("doc_id") != 1, F.col("lang"))
+    return scored.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-equal documents: ``doc_id, class_id, links, near_texts``."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat benchmark items: ``doc_id, item_id, score, first_word, last_word``."""
+    return decontamination.benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL: ``page_id, host, path, rule, verdict``."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)

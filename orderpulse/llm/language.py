@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.words import WordBatch, contexts, split_words
@@ -214,3 +214,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     return docs.select(key, "text").mapInArrow(
         identify, f"{key} {kind}, lang_pred string, score double, spans array<struct<lang:string,first_word:int,words:int>>"
     )
+
+
+def certainty_of_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """The ``score`` of a text column, for filters that keep a table's other columns; 0 without letters."""
+    sent = spark.sparkContext.broadcast(model)
+    return F.arrow_udf(lambda texts: pa.array(_identify(texts, sent.value)[1]), "double")(text)

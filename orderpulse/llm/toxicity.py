@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.labels import sample_labelled
@@ -201,3 +201,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, "text").mapInArrow(score, f"{key} {kind}, score double")
+
+
+def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """The score of a text column, for filters that keep a table's other columns."""
+    sent = spark.sparkContext.broadcast(model)
+    return F.arrow_udf(lambda texts: pa.array(sent.value.score(texts)), "double")(text)
