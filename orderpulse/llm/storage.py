@@ -16,5 +16,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     runs once however often its rows are read.
     """
     path = f"{storage_root(df.sparkSession)}/orderpulse/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from orderpulse.llm.storage import stored
 from orderpulse.llm.words import contexts, slices, split_words
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 16_000_000
 BRANCH_WORDS = 100_000
 #: Longest run of bytes in the short contexts, and the size of their tables.
 SHORT = 6
@@ -44,6 +44,8 @@ TRIE_WEIGHT = 1000.0
 GROUP_WEIGHT = 0.1
 #: Tokens that a word counts for when the root is divided among branches.
 WORD_SHARE = 0.001
+#: A word's count in one group, as packed bytes.
+USE = np.dtype([("group", "<u2"), ("n", "<u8")])
 
 
 def _bins(keys: np.ndarray, length: int) -> np.ndarray:
@@ -212,8 +214,10 @@ def text_probability(docs: DataFrame, learn: Column, group: Column | None = None
     )
     coded = stored(rows.mapInArrow(_code, f"block long, key {kind}, codes binary, code int, word string, lead boolean, group string, n long"), "coded")
     words = coded.where("word is not null")
-    by_group = words.groupBy("word", "group").agg(F.sum("n").alias("n"))
-    counted = by_group.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("group").alias("groups"), F.collect_list("n").alias("counts"))
+    # both groupings use the one exchange by word
+    by_group = words.select("word", "group", "n").repartition("word").groupBy("word", "group").agg(F.sum("n").alias("n"))
+    uses = F.collect_list(F.when(F.col("n") > 0, F.struct("group", "n")))
+    counted = by_group.groupBy("word").agg(F.sum("n").alias("n"), uses.alias("uses"))
     vocabulary = stored(counted.repartitionByRange("word").sortWithinPartitions("word"), "vocabulary")
     tokens, distinct, total_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count(F.lit(1))).first()
     sizes = words.groupBy("group").agg(F.sum("n").alias("n")).where("n > 0").orderBy("group").toArrow()
@@ -229,15 +233,21 @@ def text_probability(docs: DataFrame, learn: Column, group: Column | None = None
             counts = branch["n"].to_numpy().astype(float)
             share = (counts.sum() + WORD_SHARE * len(counts)) / (tokens + WORD_SHARE * total_words)
             logs = spell(branch["word"].combine_chunks(), counts, short.value) + np.log10(share)
-            yield from branch.append_column("trie", pa.array(logs)).to_batches()
+            lists = branch["uses"].combine_chunks()
+            uses = np.zeros(len(lists.flatten()), USE)
+            uses["group"] = pc.index_in(lists.flatten().field("group"), names).to_numpy()
+            uses["n"] = lists.flatten().field("n").to_numpy()
+            sizes = USE.itemsize * pc.list_value_length(lists).to_numpy()
+            offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(uses.tobytes())])
+            yield from pa.table({"word": branch["word"], "trie": logs, "uses": packed}).to_batches()
 
     def score_block(texts: pa.Table, words: pa.Table) -> pa.Table:
-        code, lists = words["code"].to_numpy(), words["counts"].combine_chunks()
+        code, packed = words["code"].to_numpy(), words["uses"].combine_chunks()
         trie, counts = np.zeros(len(words)), np.zeros((len(words), max(1, len(names))))
         trie[code] = words["trie"].to_numpy()
-        if len(names):
-            column = pc.index_in(words["groups"].combine_chunks().flatten(), names).fill_null(0).to_numpy()
-            np.add.at(counts, (np.repeat(code, pc.list_value_length(lists).to_numpy()), column), lists.flatten().to_numpy())
+        uses = np.frombuffer(b"".join(packed.to_pylist()), USE)
+        counts[np.repeat(code, pc.binary_length(packed).to_numpy() // USE.itemsize), uses["group"]] = uses["n"]
         column = texts["codes"].combine_chunks()
         sizes = pc.binary_length(column).to_numpy().astype(np.int64) // 4
         starts = np.cumsum(sizes) - sizes
@@ -256,8 +266,8 @@ def text_probability(docs: DataFrame, learn: Column, group: Column | None = None
         return pa.table([texts["key"], pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), tokens)), pa.array(base), pa.array(score + price)],
                         [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    spelled = stored(vocabulary.mapInArrow(score_words, "word string, n long, groups array<string>, counts array<long>, trie double"), "spelled")
-    looked_up = words.where("lead").select(F.col("block").alias("of"), "code", "word").join(spelled, "word").select("of", "code", "groups", "counts", "trie")
+    spelled = stored(vocabulary.mapInArrow(score_words, "word string, trie double, uses binary"), "spelled")
+    looked_up = words.where("lead").select(F.col("block").alias("of"), "code", "word").join(spelled, "word").select("of", "code", "trie", "uses")
     texts = coded.where("codes is not null").select("block", "key", "codes")
     return texts.groupBy("block").cogroup(looked_up.groupBy("of")).applyInArrow(
         score_block, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
