@@ -316,9 +316,8 @@ def order_path_variants(events: DataFrame) -> DataFrame:
     per_order = distinct_steps.groupBy("order_id").agg(
         F.sort_array(F.collect_list(F.struct("event_ts", "status"))).alias("_steps")
     )
-    statuses = F.transform("_steps", lambda s: s["status"])
-    path = F.filter(statuses, lambda s, i: (i == 0) | (s != F.element_at(statuses, i)))
-    paths = per_order.select(path.alias("path"))
+    changes = F.filter("_steps", lambda s, i: (i == 0) | (s["status"] != F.get("_steps", i - 1)["status"]))
+    paths = per_order.select(F.transform(changes, lambda s: s["status"]).alias("path"))
     return paths.groupBy("path").agg(F.count(F.lit(1)).alias("orders")).select(
         "path", F.size("path").alias("steps"), "orders"
     )
@@ -437,7 +436,8 @@ def requestor_churn_risk(pairs: DataFrame, as_of: str, factor: int = 3) -> DataF
         F.expr("(_as_of - last_order_ts) div interval '0.000001' second").alias("_since"),
     )
     hour = 3_600_000_000
-    flagged = with_times.filter(F.col("_since") * (F.col("orders") - 1) > F.lit(factor) * F.col("_span"))
+    exact = "decimal(38,0)"  # microseconds times orders can pass the range of a long
+    flagged = with_times.filter(F.col("_since").cast(exact) * (F.col("orders") - 1) > F.lit(factor) * F.col("_span").cast(exact))
     return flagged.select(
         "requestor_id",
         F.col("orders").cast("long").alias("orders"),

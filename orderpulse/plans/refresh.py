@@ -172,20 +172,14 @@ def store_compacted_log(spark: SparkSession, events: DataFrame, root: str) -> Da
 def refresh_report_version(spark: SparkSession, events: DataFrame, seed: DataFrame, root: str, as_of_version: int | None = None) -> DataFrame:
     """Keep every refresh of the delivery report and return one earlier version.
 
-    The first call stores ``seed`` (an earlier refresh) as version 1.  Each
-    call stores the fresh report as a new version unless it equals the
-    latest one.  Returns the requested version (default: the one before
-    the latest) with a ``version`` column.
+    The first call stores ``seed`` (an earlier refresh) as version 1.  Every call then stores the
+    fresh report as a new version, also when nothing changed.  Returns the requested version
+    (default: the one before the latest) with a ``version`` column.
     """
     path = table_path(spark, "delivery_statistics_history", root)
     fresh = delivery_statistics(events)
-    versions = table_versions(spark, path)
-    if not versions:
+    if not table_versions(spark, path):
         write_version(spark, seed.select(*fresh.columns), path)
-        versions = table_versions(spark, path)
-    latest = read_version(spark, path, versions[-1])
-    if not latest.exceptAll(fresh).isEmpty() or not fresh.exceptAll(latest).isEmpty():
-        write_version(spark, fresh, path)
-        versions = table_versions(spark, path)
-    chosen = as_of_version if as_of_version is not None else (versions[-2] if len(versions) > 1 else versions[-1])
+    latest = write_version(spark, fresh, path)
+    chosen = latest - 1 if as_of_version is None else as_of_version
     return read_version(spark, path, chosen).withColumn("version", F.lit(chosen))

@@ -19,17 +19,29 @@ FEED_FIELDS = ["requestor_id", "order_id", "partner_id", "pin_code", "status", "
 # Largest allowed text length of each field, from the event-log table definition.
 FIELD_WIDTHS = {"requestor_id": 20, "order_id": 20, "partner_id": 50, "pin_code": 10, "status": 50}
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIMESTAMP_SHAPE = r"\A[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# While a line is split, these stand for a comma between fields and for a \x01 in the data.
+_COMMA, _ESCAPED = "\x01c", "\x01e"
 _NULL_MARKER = "\\N"
 
 
+def _split_fields(line: Column) -> Column:
+    """Split at the commas outside double quotes.
+
+    Cut at its quotes, a line has the text outside quotes in every other piece, from the first.
+    Only the commas there are marked, and the joined line is split at the marks.  After a quote
+    that never closes, the rest of the line is one field.
+    """
+    pieces = F.split(F.replace(line, F.lit("\x01"), F.lit(_ESCAPED)), '"', -1)
+    marked = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_COMMA))).otherwise(piece))
+    fields = F.split(F.array_join(marked, '"'), _COMMA, -1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit(_ESCAPED), F.lit("\x01")))
+
+
 def _unquote(field: Column) -> Column:
     """Remove enclosing double quotes and turn a doubled quote into one."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
@@ -54,7 +66,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     The step is narrow: no shuffle, one pass over the lines.
     """
     data = lines.filter(F.col("line_no") != 1)
-    parts = F.split(F.col("line"), _SPLIT_OUTSIDE_QUOTES, -1)
+    parts = _split_fields(F.col("line"))
     with_parts = data.select("file_name", "line_no", "line", parts.alias("_parts"))
     fields = [_unquote(F.get(F.col("_parts"), i)).alias(name) for i, name in enumerate(FEED_FIELDS)]
     # One struct per line, unpacked by `inline`: the generator is a plan

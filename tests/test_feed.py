@@ -57,6 +57,17 @@ def test_header_is_never_a_row(spark):
     assert parsed.filter("line_no = 1").count() == 0
 
 
+def test_quotes_and_line_ends_that_break_a_line(spark):
+    """Deliberately malformed lines, made up for the test."""
+    good = "U1,O1,P1,500001,Accepted,2024-01-10 10:00:00"
+    lines = [
+        HEADER, '"' + good, good + "\r", good + "\n", good.replace("P1", '"P' + '""' * 20 + '"'), good + '"' * 100_001,
+        good.replace("P1", '"P\n1"'), good.replace("P1", "P\x01c\x01e,"), good.replace("P1", '"\x01,\x01\x01"'),
+    ]
+    frame = spark.createDataFrame([("feed_20240101_000.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    assert {r.line_no: r.partner_id for r in valid_feed_events(frame).collect()} == {5: "P" + '"' * 20, 7: "P\n1", 9: "\x01,\x01\x01"}
+
+
 def _brute_force(lines):
     """Parse feed lines with Python's csv module and the same validity rules."""
     out = []

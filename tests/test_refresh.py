@@ -49,3 +49,12 @@ def test_nightly_refresh_reports_the_log_plus_the_feed(spark):
     assert _sorted(spark.read.parquet(f"{customers}/version={latest}").collect()) == _sorted(
         reports.requestor_statistics(log).collect()
     )
+
+
+def test_every_refresh_stays_readable(spark, tmp_path):
+    folder = data_dir("odd")
+    events, seed = read_order_events(spark, folder), jobs.read_stored_delivery_stats(spark, folder)
+    versions = [refresh.refresh_report_version(spark, events, seed, str(tmp_path)).first().version for _ in range(3)]
+    assert versions == [1, 2, 3]
+    second = refresh.refresh_report_version(spark, events, seed, str(tmp_path), as_of_version=2).drop("version")
+    assert _sorted(second.collect()) == _sorted(reports.delivery_statistics(events).collect())
