@@ -48,8 +48,8 @@ class Model:
             self.by_pair[r.requestor_id, r.order_id].append(r)
         self.orders = {i: o for i, events in self.by_order.items() if (o := self._order(events))["pending"]}
         self.customers = defaultdict(list)
-        for (customer, _), events in self.by_pair.items():
-            self.customers[customer].append((events, self._order(events)))
+        for (customer, order), events in self.by_pair.items():
+            self.customers[customer].append((events, self._order(self.by_order[order])))
 
     @staticmethod
     def _order(events) -> dict:
@@ -89,7 +89,7 @@ def expected_rows(m: Model, name: str) -> list[tuple]:
     delivered_in = lambda events: minutes(first_of(events, "PendingAssignment"), first_of(events, "Delivered"))
     outcomes = lambda own: [len(own), *(sum(has(e, s) for e, _ in own) for s in ("Delivered", "Cancelled", "DeliveryFailed"))]
     rates = lambda own: [mean((has(e, s) for e, _ in own), 100) for s in ("Cancelled", "DeliveryFailed")]
-    prefers = lambda own: [most_used(o["pin"] for _, o in own), most_used(o["partner"] or None for _, o in own)]
+    prefers = lambda own: [most_used(min((x.pin_code for x in e if x.pin_code is not None), default=None) for e, _ in own), most_used(o["partner"] or None for _, o in own)]
     by_group, period = m.groups(m.group), lambda o: (o["pin"], o["pending"].month, o["pending"].year)
     customers = m.customers.items()
     return {
