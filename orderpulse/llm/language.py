@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.words import WordBatch, contexts, split_words
+from orderpulse.llm.words import WordBatch, contexts, slices, split_words, text_slices
 
 ORDER = 4
 BINS = 1 << 16
@@ -68,7 +68,7 @@ def _bins(keys: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for rows in batches:
+    for rows in (part for batch in batches for part in slices(batch)):
         batch, langs = split_words(rows["text"]), rows["lang"].dictionary_encode()
         letters, script = with_letters(batch.distinct), word_scripts(batch.distinct)
         word, keys = contexts(batch.distinct, ORDER)
@@ -207,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     span = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())]))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch)):
             names, scores, spans = _identify(rows["text"], sent.value)
             yield pa.RecordBatch.from_arrays([rows[0], pa.array(names, pa.string()), pa.array(scores), pa.array(spans, span)], [key, "lang_pred", "score", "spans"])
 
@@ -219,4 +219,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 def certainty_of_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """The ``score`` of a text column, for filters that keep a table's other columns; 0 without letters."""
     sent = spark.sparkContext.broadcast(model)
-    return F.arrow_udf(lambda texts: pa.array(_identify(texts, sent.value)[1]), "double")(text)
+    return F.arrow_udf(lambda texts: pa.array(np.concatenate([_identify(t, sent.value)[1] for t in text_slices(texts)] or [np.zeros(0)])), "double")(text)

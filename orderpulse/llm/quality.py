@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderpulse.llm.labels import sample_labelled
-from orderpulse.llm.words import split_words
+from orderpulse.llm.words import slices, split_words
 
 MAX_LABELLED = 20_000
 BINS = 32
@@ -171,7 +171,7 @@ def _featured(docs: DataFrame, keep: str):
     kind = docs.schema[keep].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_arrays([rows[0], pa.array(list(features(rows["text"])), pa.list_(pa.float64()))], [keep, "x"])
 
     return docs.select(keep, "text").mapInArrow(measure, f"{keep} {kind}, x array<double>")
@@ -193,7 +193,7 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id") ->
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_arrays([rows[0], pa.array(sent.value.score(features(rows["text"])))], [key, "score"])
 
     return docs.select(key, "text").mapInArrow(score, f"{key} {kind}, score double")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.labels import sample_labelled
 from orderpulse.llm.storage import stored
-from orderpulse.llm.words import WordBatch, contexts, split_words
+from orderpulse.llm.words import WordBatch, contexts, slices, split_words, text_slices
 
 ORDER = 6
 PASSAGE_WORDS = 8
@@ -97,13 +97,10 @@ def shared_probability(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (counts - discount + freed[context] * lower) / total[context]
 
 
-def learn_evidence(words: pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
-    """Fit both class models on distinct words and the number of texts of each class with them."""
+def learn_evidence(keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Evidence:
+    """Fit both class models on bytes in context, given how often words of each class have them."""
     seen = toxic + ordinary > 0
-    words, toxic, ordinary = words.filter(pa.array(seen)), toxic[seen], ordinary[seen]
-    word, keys = contexts(words, ORDER)
-    keys, at = np.unique(keys, return_inverse=True)
-    by_class = [np.bincount(at, counts[word], minlength=len(keys)) for counts in (toxic, ordinary)]
+    keys, by_class = keys[seen], [toxic[seen], ordinary[seen]]
     if not len(keys):
         return Evidence(keys, np.zeros(0), keys, np.zeros(0))
     shared = shared_probability(keys, sum(by_class))
@@ -157,7 +154,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
+    for rows in (part for batch in batches for part in slices(batch)):
         batch = split_words(rows["text"])
         group = (rows["label"].to_numpy() * 2 + rows["half"].to_numpy())[batch.text_of_word()]
         once = np.unique(batch.text_of_word() * max(1, len(batch.distinct)) + batch.codes, return_index=True)[1]
@@ -165,22 +162,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.distinct.cast(pa.string()), *map(pa.array, counts.T)], ["word", *"abcd"])
 
 
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        word, keys = contexts(rows["word"], ORDER)
+        keys, at = np.unique(keys, return_inverse=True)
+        counts = [np.bincount(at, rows[c].to_numpy()[word], minlength=len(keys)).astype(np.int64) for c in "abcd"]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["key", *"abcd"])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from documents whose ``toxic`` label is known.
 
-    At most ``max_labelled`` labelled documents are used; their word counts, made on Spark,
-    are what the driver receives.  With no labelled document every text scores 0.5.
+    At most ``max_labelled`` labelled documents are used; the counts of their bytes in context,
+    made on Spark, are what the driver receives.  With no labelled document every text scores 0.5.
     """
     sample = stored(sample_labelled(docs, labels, "toxic", max_labelled), "labelled")
     counted = sample.mapInArrow(_count_words, "word string, a long, b long, c long, d long")
-    table = counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in "abcd")).toArrow()
-    words = table["word"].combine_chunks()
+    sums = [F.sum(c).alias(c) for c in "abcd"]
+    words = counted.groupBy("word").agg(*sums)
+    table = words.mapInArrow(_count_contexts, "key long, a long, b long, c long, d long").groupBy("key").agg(*sums).orderBy("key").toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
     by_group = [table[c].to_numpy().astype(float) for c in "abcd"]
-    halves = [learn_evidence(words, by_group[2 + half], by_group[half]) for half in (0, 1)]
+    halves = [learn_evidence(keys, by_group[2 + half], by_group[half]) for half in (0, 1)]
     sent = sample.sparkSession.sparkContext.broadcast(halves)
 
     def held_out_averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch)):
             batch, half = split_words(rows["text"]), rows["half"].to_numpy()
             x = np.where((half == 0)[:, None], averages(batch, sent.value[1]), averages(batch, sent.value[0]))
             yield pa.RecordBatch.from_arrays([rows["label"], pa.array(x[:, 0]), pa.array(x[:, 1])], ["label", "x", "y"])
@@ -188,7 +195,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     fitted = sample.mapInArrow(held_out_averages, "label int, x double, y double").toArrow()
     features = np.column_stack([fitted["x"].to_numpy(), fitted["y"].to_numpy()])
     weights = fit_logistic(features, fitted["label"].to_numpy().astype(float))
-    return ToxicityModel(learn_evidence(words, by_group[2] + by_group[3], by_group[0] + by_group[1]), weights)
+    return ToxicityModel(learn_evidence(keys, by_group[2] + by_group[3], by_group[0] + by_group[1]), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
@@ -196,7 +203,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in (part for batch in batches for part in slices(batch)):
             yield pa.RecordBatch.from_arrays([rows[0], pa.array(sent.value.score(rows["text"]))], [key, "score"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -206,4 +213,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The score of a text column, for filters that keep a table's other columns."""
     sent = spark.sparkContext.broadcast(model)
-    return F.arrow_udf(lambda texts: pa.array(sent.value.score(texts)), "double")(text)
+    return F.arrow_udf(lambda texts: pa.array(np.concatenate([sent.value.score(t) for t in text_slices(texts)] or [np.zeros(0)])), "double")(text)

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 0x20
+#: Bytes of text whose words are handled at a time; arrays with a row per word take many times that.
+SLICE_BYTES = 4_000_000
 
 
 @dataclass
@@ -55,7 +57,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> WordBatch:
     return WordBatch(coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), starts)
 
 
-def slices(rows: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+def slices(rows: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes in ``column`` each, or one longer row."""
     sizes = pc.fill_null(pc.binary_length(rows[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.cumsum(sizes) // size
@@ -64,6 +66,12 @@ def slices(rows: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBa
         yield rows.slice(a, b - a)
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A column of texts in parts of bounded size."""
+    for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        yield rows["text"]
+
+
 def contexts(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of every word, and the space that ends it, with the bytes before it.
 
