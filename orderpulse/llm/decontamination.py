@@ -1,9 +1,10 @@
 """Passages of documents that repeat benchmark items, also after edits.
 
-Rare runs of three words in an item are its seeds: of every few neighbouring runs, the one that
-the documents use least.  Documents are searched for seeds, and the words around each seed form
-a passage.  Passages join the items that own their seeds, and a Smith-Waterman alignment scores
-how much of the item the passage has in order, allowing for replaced, added and missing words.
+The runs of three words in an item that documents have are its seeds.  Only of runs that very
+many texts use, some are left out.  Documents are searched for seeds, and the words around each
+seed form a passage.  Passages join the items that own their seeds, and a Smith-Waterman
+alignment scores how much of the item the passage has in order around the runs they share,
+allowing for replaced, added and missing words.
 
 Seeds are looked up in a bitmap of fixed size, whatever the number of items.  What passes it by
 chance finds no item in the join.
@@ -22,7 +23,9 @@ from orderpulse.llm.storage import stored
 from orderpulse.llm.words import WordBatch, slices, split_words, without_punctuation, word_runs
 
 SEED_WORDS = 3
-#: One seed is taken of so many neighbouring runs.
+#: A run is frequent when it occurs more often than this, and more often than in this share of the texts.
+FREQUENT_TIMES, FREQUENT_SHARE = 100, 0.001
+#: A frequent run is a seed only if none of so many neighbouring runs is used less.
 SEED_SPACING = 4
 BITMAP_BITS = 24
 SLICE_BYTES = 4_000_000
@@ -89,7 +92,10 @@ def _marked(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
 
 
 def choose_seeds(runs: DataFrame, texts: DataFrame, item_key: str) -> DataFrame:
-    """``item_key, run`` for the seeds of every item; ``texts`` says how rare a run is."""
+    """``item_key, run`` for the seeds of every item: its runs that ``texts`` have, thinned where frequent.
+
+    Runs that no text has can't lead to a copy, so they never stand in for a neighbour.
+    """
     wanted = _bitmap(runs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +106,28 @@ def choose_seeds(runs: DataFrame, texts: DataFrame, item_key: str) -> DataFrame:
 
     counted = texts.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
     near = Window.partitionBy(item_key).orderBy("place").rowsBetween(0, SEED_SPACING - 1)
-    rarest = F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "run")).over(near)
-    return runs.join(counted, "run", "left").select(item_key, rarest["run"].alias("run")).distinct()
+    rarest = F.min(F.struct("times", "run")).over(near)
+    frequent = F.col("times") > max(FREQUENT_TIMES, FREQUENT_SHARE * texts.count())
+    return runs.join(counted, "run").select(item_key, F.when(frequent, rarest["run"]).otherwise(F.col("run")).alias("run")).distinct()
+
+
+def shared_stretches(batch: WordBatch, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where passages share runs with their items, and up to ``reach`` words around.
+
+    The first half of the batch's texts are items and the second half their passages.  Returns
+    the pair, the first word in the batch and the end of every stretch; shared runs that are
+    more than ``reach`` words apart belong to different stretches.
+    """
+    pairs = (len(batch.starts) - 1) // 2
+    text, first, runs = word_runs(batch, SEED_WORDS)
+    of_pair = runs ^ ((text % max(1, pairs)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    hit = (text >= pairs) & np.isin(of_pair, of_pair[text < pairs])
+    text, first = text[hit], first[hit]
+    new = np.flatnonzero((np.diff(text, prepend=-1) > 0) | (np.diff(first, prepend=0) > reach))
+    ends = np.append(new[1:], len(text)) - 1 if len(new) else new
+    low = np.maximum(first[new] - reach, batch.starts[text[new]])
+    high = np.minimum(first[ends] + reach + SEED_WORDS, batch.starts[text[new] + 1])
+    return text[new] - pairs, low, high
 
 
 def benchmark_passages(
@@ -146,17 +172,19 @@ def benchmark_passages(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             batch = plain_words(pa.concat_arrays([rows["_item_text"].cast(pa.large_string()), rows["passage"].cast(pa.large_string())]))
-            words = np.split(batch.codes, batch.starts[1:-1])
-            items, passages = words[: len(rows)], words[len(rows) :]
-            order = np.argsort([len(p) for p in passages], kind="stable")
-            result = np.zeros((3, len(rows)))
+            pair, low, high = shared_stretches(batch, reach)
+            order = np.argsort(high - low, kind="stable")
+            result = np.zeros((3, len(pair)))
             while len(order):
-                some = order[-max(1, SLICE_CELLS // len(passages[order[-1]])) :]
-                result[:, some] = align([items[i] for i in some], [passages[i] for i in some])
+                some = order[-max(1, SLICE_CELLS // (high - low)[order[-1]]) :]
+                result[:, some] = align(
+                    [batch.codes[batch.starts[i] : batch.starts[i + 1]] for i in pair[some]], [batch.codes[a:b] for a, b in zip(low[some], high[some])]
+                )
                 order = order[: -len(some)]
-            offset = rows["offset"].to_numpy()
-            kept = pa.array(np.flatnonzero(result[0] >= min_score))
-            ends = [pa.array(offset + r.astype(np.int64)) for r in result[1:]]
-            yield pa.RecordBatch.from_arrays([x.take(kept) for x in (rows[0], rows["_item_key"], pa.array(result[0]), *ends)], [key, item_key, "score", "first_word", "last_word"])
+            offset = rows["offset"].to_numpy()[pair] + low - batch.starts[len(rows) + pair]
+            kept = np.flatnonzero(result[0] >= min_score)
+            row = pa.array(pair[kept])
+            ends = [pa.array((offset + r.astype(np.int64))[kept]) for r in result[1:]]
+            yield pa.RecordBatch.from_arrays([rows[0].take(row), rows["_item_key"].take(row), pa.array(result[0][kept]), *ends], [key, item_key, "score", "first_word", "last_word"])
 
     return pairs.mapInArrow(score, f"`{key}` {kind}, `{item_key}` {item_kind}, score double, first_word long, last_word long")

@@ -35,6 +35,27 @@ def test_exact_and_edited_passages_are_found_and_clean_documents_are_not(spark):
     assert all((r.score, r.first_word, r.last_word) == (1.0, 60, 99) for r in exact)
 
 
+def test_edited_copies_of_rare_words_are_found(spark):
+    """Made-up copies keep three to five words of an item between replaced ones; no other text has its words."""
+    items = [(i, " ".join(f"i{i}w{k}" for k in range(40))) for i in range(12)]
+    rows = []
+    for i, text in items:
+        copy = text.split()
+        copy[i % 3 :: 4 + i % 3] = [f"new{i}x{k}" for k in range(len(copy[i % 3 :: 4 + i % 3]))]
+        rows.append((i, " ".join([f"before{k}" for k in range(50)] + copy + [f"after{k}" for k in range(50)])))
+    found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
+
+
+def test_two_copies_are_reported_apart_whatever_stands_between(spark):
+    """The made-up text between the copies repeats runs of another item."""
+    item, other = " ".join(f"a{k}" for k in range(20)), " ".join(f"b{k}" for k in range(20))
+    between = " ".join(f"b{k} b{k + 1} b{k + 2} x{k} y{k} z{k} v{k} w{k}" for k in range(0, 18, 2))
+    docs = spark.createDataFrame([(1, f"{item} {between} {item}")], "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")).where("item_id = 1").collect()
+    assert sorted((r.first_word, r.last_word) for r in found) == [(0, 19), (92, 111)]
+
+
 def test_empty_tables_have_no_passages(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
