@@ -4,7 +4,8 @@ The runs of three words in an item that documents have are its seeds.  Only of r
 many texts use, some are left out.  Documents are searched for seeds, and the words around each
 seed form a passage.  Passages join the items that own their seeds, and a Smith-Waterman
 alignment scores how much of the item the passage has in order around the runs they share,
-allowing for replaced, added and missing words.
+allowing for replaced, added and missing words.  A long stretch that repeats part of an item
+almost word for word counts whatever its share of the item.
 
 Seeds are looked up in a bitmap of fixed size, whatever the number of items.  What passes it by
 chance finds no item in the join.
@@ -29,8 +30,11 @@ FREQUENT_TIMES, FREQUENT_SHARE = 100, 0.001
 SEED_SPACING = 4
 BITMAP_BITS = 24
 SLICE_BYTES = 4_000_000
-MATCH, MISMATCH, GAP = 2, -1, -1
+#: Scores of an equal word, and of a replaced, added or missing one.
+MATCH, EDIT = 2, -1
 MIN_SCORE = 0.5
+#: Part of an item is repeated if so many equal words remain after each edit has cost ``-STRICT_EDIT / MATCH`` of them.
+PART_WORDS, STRICT_EDIT = 13, -6
 SLICE_CELLS = 1 << 18
 
 
@@ -39,7 +43,7 @@ def plain_words(texts: pa.Array) -> WordBatch:
     return split_words(without_punctuation(texts))
 
 
-def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align(items: list[np.ndarray], passages: list[np.ndarray], edit: int = EDIT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment of each item with its passage, both as word codes.
 
     Returns the score as a share of the item's own, and the first and last passage word aligned.
@@ -56,9 +60,9 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     above = np.tile(start, (len(items), 1))
     best, last = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
     for word in item.T:
-        step = np.where(passage == word[:, None], MATCH * one, MISMATCH * one)
-        now = np.maximum(np.maximum(above[:, :-1] + step, above[:, 1:] + GAP * one), start[1:])
-        now = np.maximum.accumulate(now - GAP * one * start[1:], axis=1) + GAP * one * start[1:]
+        step = np.where(passage == word[:, None], MATCH * one, edit * one)
+        now = np.maximum(np.maximum(above[:, :-1] + step, above[:, 1:] + edit * one), start[1:])
+        now = np.maximum.accumulate(now - edit * one * start[1:], axis=1) + edit * one * start[1:]
         top = now.argmax(axis=1)
         value = now[np.arange(len(items)), top]
         better = value // one > best // one
@@ -67,6 +71,22 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best // one / (MATCH * np.array([len(a) for a in items])), best % one, last
 
 
+def align_whole_or_part(items: list[np.ndarray], passages: list[np.ndarray], min_score: float) -> tuple[np.ndarray, np.ndarray]:
+    """What ``align`` returns, as rows of one array, and whether the passage repeats the item or a long part of it.
+
+    A part is reported with its own, strict alignment, in which edits cost more.
+    """
+    result = np.array(align(items, passages))
+    size = np.array([len(a) for a in items])
+    found = result[0] >= min_score
+    parts = np.flatnonzero(~found & (np.round(result[0] * size, 6) >= PART_WORDS))
+    if len(parts):
+        strict = np.array(align([items[i] for i in parts], [passages[i] for i in parts], STRICT_EDIT))
+        long = np.round(strict[0] * size[parts], 6) >= PART_WORDS
+        result[:, parts[long]], found[parts[long]] = strict[:, long], True
+    return result, found
+
+
 def _runs_of(rows: DataFrame, key: str) -> DataFrame:
     """``key, place, run`` for every run of seed length in the column ``text``."""
 
@@ -133,9 +153,10 @@ def shared_stretches(batch: WordBatch, reach: int) -> tuple[np.ndarray, np.ndarr
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """``key, item_key, score, first_word, last_word`` for every passage that repeats an item.
+    """``key, item_key, score, first_word, last_word`` for every passage that repeats an item or a long part of it.
 
-    ``score`` is the alignment's score as a share of a perfect copy's, at least ``min_score``.
+    ``score`` is the alignment's score as a share of a perfect copy's.  It is at least
+    ``min_score``, or less where a part of ``PART_WORDS`` words or more is repeated almost exactly.
     Word positions count from 0 and ignore punctuation.  Null texts hold nothing; items of fewer
     than three words can't be found.  Repeated rows of either table are reported again.
     """
@@ -174,15 +195,14 @@ def benchmark_passages(
             batch = plain_words(pa.concat_arrays([rows["_item_text"].cast(pa.large_string()), rows["passage"].cast(pa.large_string())]))
             pair, low, high = shared_stretches(batch, reach)
             order = np.argsort(high - low, kind="stable")
-            result = np.zeros((3, len(pair)))
+            result, found = np.zeros((3, len(pair))), np.zeros(len(pair), bool)
             while len(order):
                 some = order[-max(1, SLICE_CELLS // (high - low)[order[-1]]) :]
-                result[:, some] = align(
-                    [batch.codes[batch.starts[i] : batch.starts[i + 1]] for i in pair[some]], [batch.codes[a:b] for a, b in zip(low[some], high[some])]
-                )
+                words_of = [batch.codes[batch.starts[i] : batch.starts[i + 1]] for i in pair[some]]
+                result[:, some], found[some] = align_whole_or_part(words_of, [batch.codes[a:b] for a, b in zip(low[some], high[some])], min_score)
                 order = order[: -len(some)]
             offset = rows["offset"].to_numpy()[pair] + low - batch.starts[len(rows) + pair]
-            kept = np.flatnonzero(result[0] >= min_score)
+            kept = np.flatnonzero(found)
             row = pa.array(pair[kept])
             ends = [pa.array((offset + r.astype(np.int64))[kept]) for r in result[1:]]
             yield pa.RecordBatch.from_arrays([rows[0].take(row), rows["_item_key"].take(row), pa.array(result[0][kept]), *ends], [key, item_key, "score", "first_word", "last_word"])

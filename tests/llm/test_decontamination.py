@@ -47,6 +47,17 @@ def test_edited_copies_of_rare_words_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
 
 
+def test_long_parts_of_items_are_found_and_short_ones_are_not(spark):
+    """Made-up texts repeat 25 of 59 words, 200 of 500 with one replaced, and 8 of 59."""
+    short, long = [f"s{k}" for k in range(59)], [f"l{k}" for k in range(500)]
+    around = [f"x{k}" for k in range(30)]
+    edited = [*long[100:180], "new", *long[181:300]]
+    rows = [(i, " ".join(around + part + around[::-1])) for i, part in enumerate([short[20:45], edited, short[20:28]])]
+    items = spark.createDataFrame([(0, " ".join(short)), (1, " ".join(long))], "item_id long, text string")
+    found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in found) == [(0, 0, 30, 54), (1, 1, 30, 229)]
+
+
 def test_two_copies_are_reported_apart_whatever_stands_between(spark):
     """The made-up text between the copies repeats runs of another item."""
     item, other = " ".join(f"a{k}" for k in range(20)), " ".join(f"b{k}" for k in range(20))
