@@ -25,6 +25,8 @@ from orderpulse.llm.words import WordBatch, contexts, slices, split_words, text_
 ORDER = 4
 BINS = 1 << 16
 SWITCH_PENALTY = 12.0
+#: A word fits a language whose training words make its letter sequences likelier than chance by this much each, as a logarithm.
+FIT_MARGIN = 1.5
 UNDETERMINED = "und"
 #: First code points of runs of scripts; letters of a run share the name before the next start.
 SCRIPT_STARTS = {
@@ -216,7 +218,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     )
 
 
-def certainty_of_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """The ``score`` of a text column, for filters that keep a table's other columns; 0 without letters."""
+def fits_a_language(words: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Whether each word is spelled like the words of some language that uses its script."""
+    word, keys = contexts(words, ORDER)
+    bins, size = _bins(keys), np.bincount(word, minlength=len(words))
+    chance = (FIT_MARGIN - np.log(BINS)) * size
+    allowed, fits = model.allowed[word_scripts(words)], np.zeros(len(words), bool)
+    for k in range(len(model.languages)):
+        fits |= allowed[:, k] & (np.bincount(word, model.scores[bins, k], minlength=len(words)) > chance)
+    return fits
+
+
+def _known_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    batch = split_words(texts)
+    if not len(batch.codes):
+        return np.zeros(len(texts))
+    letters = with_letters(batch.distinct)
+    known = batch.sums((letters & fits_a_language(batch.distinct, model))[batch.codes])
+    return known / np.maximum(batch.sums(letters[batch.codes]), 1)
+
+
+def share_of_known_words(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """The share of a text's words that fit any known language, however many it mixes; 0 without letters."""
     sent = spark.sparkContext.broadcast(model)
-    return F.arrow_udf(lambda texts: pa.array(np.concatenate([_identify(t, sent.value)[1] for t in text_slices(texts)] or [np.zeros(0)])), "double")(text)
+    return F.arrow_udf(lambda texts: pa.array(np.concatenate([_known_shares(t, sent.value) for t in text_slices(texts)] or [np.zeros(0)])), "double")(text)
