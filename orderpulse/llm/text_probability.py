@@ -4,7 +4,7 @@ A text is a sequence of words and one end.  A word's first context is the text s
 that it has used already are likelier to come again.  Otherwise the word is spelled byte by
 byte down a trie of all words of the training texts.  Every node keeps some probability for an
 escape, by the number of different bytes seen there.  After an escape the rest of the word is
-spelled from short contexts of two bytes and fewer, leaving out the bytes that the node has,
+spelled from short contexts of five bytes and fewer, leaving out the bytes that the node has,
 since those would not have needed the escape.
 
 Training texts may come in groups, such as languages.  A text is then scored by the group that
@@ -13,7 +13,8 @@ them more than others do.
 
 The trie grows with the corpus and is never in one place.  Its words stand in order, and each
 stretch of ``BRANCH_WORDS`` words is a branch of the root that one task builds, scores and
-forgets.  Texts are coded in blocks of a few MB that hold each of their distinct words once, so
+forgets.  Short contexts are counted exactly, in a table that is spread by the two bytes before
+the last one; every branch gets from there what its own words need.  Texts are coded in blocks of a few MB that hold each of their distinct words once, so
 a frequent word is looked up once per block and not once per text.
 """
 
@@ -25,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ from orderpulse.llm.words import contexts, slices, split_words
 
 BLOCK_BYTES = 16_000_000
 BRANCH_WORDS = 100_000
-#: Longest run of bytes in the short contexts, and the size of their tables.
+#: Longest run of bytes in the short contexts, and rows of them that are handled at a time.
 SHORT = 6
-TABLE_BITS = 20
+CONTEXT_ROWS = 500_000
 #: Weight of shorter contexts in a longer one, in words.
 BLEND = 2.0
 #: Weight of the trie against the words of the text so far, in words.
@@ -48,39 +50,49 @@ WORD_SHARE = 0.001
 USE = np.dtype([("group", "<u2"), ("n", "<u8")])
 
 
-def _bins(keys: np.ndarray, length: int) -> np.ndarray:
-    """A place in the tables of ``ShortContexts`` for the lowest ``length`` bytes of each key."""
-    kept = keys & np.uint64((1 << 8 * length) - 1)
-    return (((kept + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 @dataclass
 class ShortContexts:
-    """How often a byte follows the bytes before it in the training words, up to ``SHORT - 1`` of them.
+    """Probabilities of bytes after up to ``SHORT - 1`` earlier ones, by ``keys`` in order."""
 
-    Counts lie in tables of fixed size: ``follows[k]`` for runs of ``k + 1`` bytes and
-    ``contexts[k]`` for their first ``k``.
-    """
-
-    follows: np.ndarray
-    contexts: np.ndarray
+    keys: np.ndarray
+    chances: np.ndarray
 
     def probability(self, keys: np.ndarray) -> np.ndarray:
-        """Of the lowest byte of each key after those above it, blended with shorter contexts."""
-        result = np.full(len(keys), 1 / 256)
-        for k in range(SHORT):
-            seen = self.follows[k][_bins(keys, k + 1)]
-            total = self.contexts[k][_bins(keys >> np.uint64(8), k)]
-            result = (seen + BLEND * result) / (np.maximum(total, seen) + BLEND)
-        return result
+        """Of the lowest byte of each key after those above it; all must be among ``self.keys``."""
+        return self.chances[np.searchsorted(self.keys, keys)]
+
+
+def count_contexts(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of distinct words, in order, and how often the words with a count have them."""
+    word, keys = contexts(words, SHORT)
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, counts[word] > 0, minlength=len(keys)).astype(np.int64)
+
+
+def count_pairs(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """``seen`` summed by the byte before the last one (row) and the last one (column)."""
+    return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), seen, minlength=1 << 16).reshape(256, 256)
 
 
-def count_contexts(words: pa.Array) -> np.ndarray:
-    """Both tables of ``ShortContexts``, one after the other, for some distinct words."""
-    keys = contexts(words, SHORT)[1]
-    follows = [np.bincount(_bins(keys, k + 1), minlength=1 << TABLE_BITS) for k in range(SHORT)]
-    before = [np.bincount(_bins(keys >> np.uint64(8), k), minlength=1 << TABLE_BITS) for k in range(SHORT)]
-    return np.concatenate(follows + before)
+def short_contexts(keys: np.ndarray, seen: np.ndarray, pairs: np.ndarray) -> ShortContexts:
+    """Probability of the lowest byte of each key, every context blended with shorter ones.
+
+    Keys may come again and ``seen`` then adds up.  ``pairs`` has the counts of all keys; of
+    longer contexts, ``keys`` must hold all that share the two bytes before the last one.
+    """
+    keys, at = np.unique(keys, return_inverse=True)
+    seen = np.bincount(at, seen, minlength=len(keys))
+    before, last = ((keys >> np.uint64(shift) & np.uint64(0xFF)).astype(np.int64) for shift in (8, 0))
+    result = (pairs.sum(axis=0)[last] + BLEND / 256) / (pairs.sum() + BLEND)
+    result = (pairs[before, last] + BLEND * result) / (pairs.sum(axis=1)[before] + BLEND)
+
+    def total(runs: np.ndarray, length: int) -> np.ndarray:
+        at = np.unique(runs & np.uint64((1 << 8 * length) - 1), return_inverse=True)[1]
+        return np.bincount(at, seen, minlength=1)[at]
+
+    for k in range(2, SHORT):
+        result = (total(keys, k + 1) + BLEND * result) / (total(keys >> np.uint64(8), k) + BLEND)
+    return ShortContexts(keys, result)
 
 
 def _escapes(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -179,23 +191,45 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from both.select(["block", "key", "codes", "code", "word", "lead", "group", "n"]).to_batches()
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(count_contexts(rows["word"]) for rows in batches)
+def _number_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``branch``, a number for every stretch of ``BRANCH_WORDS`` rows of a partition."""
+    done, first = 0, TaskContext.get().partitionId() << 32
+    for rows in batches:
+        branch = first + (done + np.arange(len(rows))) // BRANCH_WORDS
+        done += len(rows)
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(branch)], [*rows.schema.names, "branch"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum((count_pairs(*count_contexts(rows["word"], rows["n"].to_numpy())) for rows in batches), np.zeros((256, 256))).ravel()
     at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.atleast_1d(total)[at])], ["place", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["pair", "n"])
 
 
-def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _grouped(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """Rows in parts of ``size`` and more that never divide the neighbouring rows with one value of ``column``."""
     held: list[pa.RecordBatch] = []
     for rows in batches:
         held.append(rows)
-        if sum(map(len, held)) >= BRANCH_WORDS:
-            yield pa.Table.from_batches(held)
-            held = []
+        if sum(map(len, held)) >= size:
+            values = rows[column].to_numpy()
+            cut = int(np.flatnonzero(values != values[-1])[-1]) + 1 if values[0] != values[-1] else 0
+            if cut:
+                yield pa.Table.from_batches([*held[:-1], rows.slice(0, cut)])
+                held = [rows.slice(cut)]
     if held:
         yield pa.Table.from_batches(held)
 
 
+def _contexts_of_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _grouped(batches, "branch", BRANCH_WORDS):
+        branches = rows["branch"].to_numpy()
+        for branch in np.unique(branches):
+            part = rows.filter(pa.array(branches == branch))
+            keys, seen = count_contexts(part["word"].combine_chunks(), part["n"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), branch)), pa.array(keys.view(np.int64)), pa.array(seen)], ["of", "key", "seen"])
+
+
 def text_probability(docs: DataFrame, learn: Column, group: Column | None = None, key: str = "doc_id") -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
@@ -218,29 +252,40 @@ def text_probability(docs: DataFrame, learn: Column, group: Column | None = None
     by_group = words.select("word", "group", "n").repartition("word").groupBy("word", "group").agg(F.sum("n").alias("n"))
     uses = F.collect_list(F.when(F.col("n") > 0, F.struct("group", "n")))
     counted = by_group.groupBy("word").agg(F.sum("n").alias("n"), uses.alias("uses"))
-    vocabulary = stored(counted.repartitionByRange("word").sortWithinPartitions("word"), "vocabulary")
+    ordered = counted.repartitionByRange("word").sortWithinPartitions("word")
+    vocabulary = stored(ordered.mapInArrow(_number_branches, "word string, n long, uses array<struct<group:string,n:long>>, branch long"), "vocabulary")
     tokens, distinct, total_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count(F.lit(1))).first()
     sizes = words.groupBy("group").agg(F.sum("n").alias("n")).where("n > 0").orderBy("group").toArrow()
     names, shares = sizes["group"].combine_chunks(), sizes["n"].to_numpy() / max(tokens, 1)
-    seen = vocabulary.where("n > 0").select("word").mapInArrow(_count_contexts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    tables = np.zeros((2, SHORT, 1 << TABLE_BITS), np.float32)
-    tables.ravel()[seen["place"].to_numpy()] = seen["n"].to_numpy()
-    short = docs.sparkSession.sparkContext.broadcast(ShortContexts(*tables))
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for branch in _branches(batches):
-            branch = branch.take(pc.sort_indices(branch["word"].cast(pa.large_binary())))
-            counts = branch["n"].to_numpy().astype(float)
-            share = (counts.sum() + WORD_SHARE * len(counts)) / (tokens + WORD_SHARE * total_words)
-            logs = spell(branch["word"].combine_chunks(), counts, short.value) + np.log10(share)
-            lists = branch["uses"].combine_chunks()
-            uses = np.zeros(len(lists.flatten()), USE)
-            uses["group"] = pc.index_in(lists.flatten().field("group"), names).to_numpy()
-            uses["n"] = lists.flatten().field("n").to_numpy()
-            sizes = USE.itemsize * pc.list_value_length(lists).to_numpy()
-            offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            packed = pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(uses.tobytes())])
-            yield from pa.table({"word": branch["word"], "trie": logs, "uses": packed}).to_batches()
+    counted_pairs = vocabulary.select("word", "n").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros((256, 256))
+    pairs.ravel()[counted_pairs["pair"].to_numpy()] = counted_pairs["n"].to_numpy()
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _grouped(batches, "before", CONTEXT_ROWS):
+            keys = rows["key"].to_numpy().view(np.uint64)
+            chances = short_contexts(keys, rows["seen"].to_numpy(), pairs).probability(keys)
+            yield from pa.table({"of": rows["of"], "key": rows["key"], "chance": chances.astype(np.float32)}).to_batches()
+
+    needed = vocabulary.select("branch", "word", "n").mapInArrow(_contexts_of_branches, "of long, key long, seen long")
+    by_context = needed.withColumn("before", F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))).repartition("before").sortWithinPartitions("before")
+    chances = by_context.mapInArrow(estimate, "of long, key long, chance float")
+
+    def score_branch(branch: pa.Table, short: pa.Table) -> pa.Table:
+        branch = branch.take(pc.sort_indices(branch["word"].cast(pa.large_binary())))
+        counts = branch["n"].to_numpy().astype(float)
+        share = (counts.sum() + WORD_SHARE * len(counts)) / (tokens + WORD_SHARE * total_words)
+        keys, at = np.unique(short["key"].to_numpy().view(np.uint64), return_index=True)
+        known = ShortContexts(keys, short["chance"].to_numpy()[at].astype(float))
+        logs = spell(branch["word"].combine_chunks(), counts, known) + np.log10(share)
+        lists = branch["uses"].combine_chunks()
+        uses = np.zeros(len(lists.flatten()), USE)
+        uses["group"] = pc.index_in(lists.flatten().field("group"), names).to_numpy()
+        uses["n"] = lists.flatten().field("n").to_numpy()
+        sizes = USE.itemsize * pc.list_value_length(lists).to_numpy()
+        offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(uses.tobytes())])
+        return pa.table({"word": branch["word"], "trie": logs, "uses": packed})
 
     def score_block(texts: pa.Table, words: pa.Table) -> pa.Table:
         code, packed = words["code"].to_numpy(), words["uses"].combine_chunks()
@@ -266,7 +311,8 @@ def text_probability(docs: DataFrame, learn: Column, group: Column | None = None
         return pa.table([texts["key"], pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), tokens)), pa.array(base), pa.array(score + price)],
                         [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    spelled = stored(vocabulary.mapInArrow(score_words, "word string, trie double, uses binary"), "spelled")
+    branches = vocabulary.groupBy("branch").cogroup(chances.groupBy("of"))
+    spelled = stored(branches.applyInArrow(score_branch, "word string, trie double, uses binary"), "spelled")
     looked_up = words.where("lead").select(F.col("block").alias("of"), "code", "word").join(spelled, "word").select("of", "code", "trie", "uses")
     texts = coded.where("codes is not null").select("block", "key", "codes")
     return texts.groupBy("block").cogroup(looked_up.groupBy("of")).applyInArrow(

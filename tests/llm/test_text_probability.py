@@ -32,11 +32,22 @@ def test_word_probabilities_sum_to_less_than_one():
     draw = random.Random(1)
     words = sorted({"".join(draw.choices("abc", k=draw.randrange(1, 9))) for _ in range(3000)})
     counts = np.array([draw.choice([0, 0, 1, 2, 50]) for _ in words], float)
-    table = tp.count_contexts(pa.array([w for w, n in zip(words, counts) if n]))
-    logs = tp.spell(pa.array(words), counts, tp.ShortContexts(*table.reshape(2, tp.SHORT, -1).astype(np.float32)))
+    keys, seen = tp.count_contexts(pa.array(words), counts)
+    logs = tp.spell(pa.array(words), counts, tp.short_contexts(keys, seen, tp.count_pairs(keys, seen)))
     assert 0.5 < (10**logs).sum() <= 1.0001
 
 
+def test_next_byte_probabilities_sum_to_one_with_a_large_vocabulary():
+    draw = np.random.default_rng(6)
+    letters = draw.integers(97, 123, (400_000, 8)).astype(np.uint8)
+    words = pa.array(sorted({row.tobytes().decode() for row in letters}))
+    keys, seen = tp.count_contexts(words, np.ones(len(words)))
+    before = np.concatenate([keys[:: len(keys) // 50] >> np.uint64(8), draw.integers(0, 1 << 40, 50).astype(np.uint64)])
+    following = (before[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()
+    short = tp.short_contexts(np.concatenate([keys, following]), np.concatenate([seen, np.zeros(len(following))]), tp.count_pairs(keys, seen))
+    assert np.allclose(short.probability(following).reshape(-1, 256).sum(axis=1), 1)
+
+
 def test_texts_of_a_known_kind_beat_the_word_baseline(spark):
     """Made-up texts in two vocabularies; every fifth is kept out of learning."""
     draw = random.Random(4)
