@@ -3,17 +3,17 @@
 Rules name a host and the start of a path; the longest rule that fits a URL decides.  URLs that
 no rule fits are judged by the company they keep.  The paths of each host form a tree, walked
 from the root: a position that holds many different segments is a variable and becomes a
-wildcard, so ``/item/17`` and ``/item/98`` share the template ``/item/*``.  Sibling templates
-whose labelled URLs are blocked at statistically the same rate are merged, and a template is
-rejected when its smoothed share of blocked URLs is high.  Templates without labelled URLs are
-not rejected.
+wildcard, so ``/item/17`` and ``/item/98`` share the template ``/item/*``.  Sibling branches are
+merged when what lies below them looks statistically the same, labelled or not.  A template is
+rejected when the smoothed share of blocked URLs in its merged branch is high; one whose own
+labels differ clearly from the branch's is judged by its own.
 
 Everything here is a column expression, a grouping or a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.llm.storage import stored
@@ -27,6 +27,8 @@ PRIOR_URLS = 4.0
 REJECT_SHARE = 0.8
 #: Standard errors between two blocked shares that are still taken as equal.
 SAME_WITHIN = 2.0
+#: Hoeffding's bound, at 5%, on the difference of two shares is this times the sum of 1 / sqrt(URLs).
+SHAPE_BOUND = 1.36
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
@@ -79,20 +81,43 @@ def path_templates(paths: DataFrame) -> DataFrame:
     return tree.withColumn("template", deeper).drop("_parts")
 
 
-def rejected_templates(templates: DataFrame) -> DataFrame:
-    """``host, template`` of templates whose labelled URLs are mostly blocked.
+def merge_branches(templates: DataFrame) -> DataFrame:
+    """Add ``branch``, an array that merged templates share, to distinct ``host, template, urls`` rows.
 
-    Takes ``host, template, labelled, blocked`` rows.  A template that differs from its labelled
-    siblings by less than ``SAME_WITHIN`` standard errors uses the counts of all of them.
+    From the root down, siblings merge if the same template below them is the most used one and
+    has a share of their URLs that is within chance of its share in all of them.
     """
-    counts = templates.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k")).where("n > 0")
-    parent = F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0)))
-    family = counts.withColumn("_parent", parent).groupBy("host", "_parent").agg(F.sum("n").alias("_n"), F.sum("k").alias("_k"))
-    overall = counts.agg((F.sum("k") / F.sum("n")).alias("_share"))
-    joined = counts.withColumn("_parent", parent).join(family, ["host", "_parent"]).join(F.broadcast(overall))
+    tree = stored(templates.withColumn("branch", F.array().cast("array<string>")), "branches")
+    deepest = tree.agg(F.max(F.size("template"))).first()[0] or 0
+    for depth in range(deepest):
+        part, below = F.get("template", F.lit(depth)), F.slice("template", depth + 2, TREE_DEPTH + 1)
+        shapes = tree.where(part.isNotNull()).groupBy("host", "branch", part.alias("_part"), below.alias("_below")).agg(F.sum("urls").alias("_urls"))
+        branches = shapes.groupBy("host", "branch", "_part").agg(F.sum("_urls").alias("_all"), F.max(F.struct("_urls", "_below")).alias("_main"))
+        alike = Window.partitionBy("host", "branch", "_main._below")
+        total, main = F.sum("_all").over(alike), F.sum("_main._urls").over(alike)
+        near = F.abs(F.col("_main._urls") / F.col("_all") - main / total) <= SHAPE_BOUND * (1 / F.sqrt("_all") + 1 / F.sqrt(total))
+        # no segment has a slash, so a shape is never taken for one
+        shape = F.concat(F.lit("/"), F.array_join("_main._below", "/"))
+        merged = branches.select("host", "branch", "_part", F.when(near, shape).otherwise(F.col("_part")).alias("_merged"))
+        longer = F.when(F.col("_merged").isNull(), F.col("branch")).otherwise(F.array_append("branch", F.col("_merged")))
+        tree = stored(tree.withColumn("_part", part).join(merged, ["host", "branch", "_part"], "left").withColumn("branch", longer).drop("_part", "_merged"), "branches")
+    return tree
+
+
+def rejected_templates(templates: DataFrame, branch: str = "template") -> DataFrame:
+    """``host, template`` of templates whose branch has mostly blocked URLs among its labelled ones.
+
+    Takes ``host, template, labelled, blocked`` rows and the column that merged templates share.
+    A template without labels, or one that differs from its branch by less than ``SAME_WITHIN``
+    standard errors, uses the counts of the whole branch.
+    """
+    counts = templates.groupBy("host", "template", F.col(branch).alias("_branch")).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+    family = counts.groupBy("host", "_branch").agg(F.sum("n").alias("_n"), F.sum("k").alias("_k")).where("_n > 0")
+    overall = counts.agg(F.try_divide(F.sum("k"), F.sum("n")).alias("_share"))
+    joined = counts.join(family, ["host", "_branch"]).join(F.broadcast(overall))
     pooled = F.col("_k") / F.col("_n")
-    error = F.sqrt((pooled * (1 - pooled) + 1e-9) * (1 / F.col("n")))
-    same = F.abs(F.col("k") / F.col("n") - pooled) <= SAME_WITHIN * error
+    error = F.sqrt((pooled * (1 - pooled) + 1e-9) * (1 / F.greatest("n", F.lit(1))))
+    same = (F.col("n") == 0) | (F.abs(F.col("k") / F.greatest("n", F.lit(1)) - pooled) <= SAME_WITHIN * error)
     n, k = F.when(same, F.col("_n")).otherwise(F.col("n")), F.when(same, F.col("_k")).otherwise(F.col("k"))
     smoothed = (k + PRIOR_URLS * F.col("_share")) / (n + PRIOR_URLS)
     return joined.where(smoothed >= REJECT_SHARE).select("host", "template")
@@ -113,7 +138,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     )
     templates = path_templates(paths)
     unlabelled = templates.where("labelled = 0").select("host", "path", "template")
-    rejected = unlabelled.join(rejected_templates(templates), ["host", "template"]).select("host", "path", F.lit("block").alias("_company"))
+    counts = templates.groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")))
+    rejected = unlabelled.join(rejected_templates(merge_branches(counts), "branch"), ["host", "template"]).select("host", "path", F.lit("block").alias("_company"))
     return ruled.join(rejected, ["host", "path"], "left").select(
         key, "host", "path", "rule", F.coalesce("_verdict", "_company", F.lit("allow")).alias("verdict")
     )

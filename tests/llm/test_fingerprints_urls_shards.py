@@ -47,6 +47,16 @@ def test_templates_with_blocked_pages_are_rejected(spark):
     assert [r.template for r in found.collect()] == [["ads", "*"]]
 
 
+def test_unlabelled_branches_join_siblings_of_the_same_shape(spark):
+    """Made-up sites: only ``/de`` has a rule; ``/about`` is built differently."""
+    paths = [f"/{lang}/{k}" for lang in ("de", "en") for k in range(30)] + [f"/about/team/{k}/photo" for k in range(30)]
+    urls = [f"http://{host}.example{path}" for host in ("bad", "good", "other") for path in paths]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, [("bad.example/de/", "block"), ("good.example/de/", "allow")]).where("verdict = 'block'").collect()
+    assert {(r.host, r.path.split("/")[1], r.rule) for r in found} == {("bad.example", "de", "bad.example/de/"), ("bad.example", "en", None)}
+    assert len(found) == 60
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, monkeypatch):
     monkeypatch.setattr(sharding, "CELL_GROUPS", 50)
     monkeypatch.setattr(sharding, "SLOT_ROWS", 7)
