@@ -2,8 +2,9 @@
 
 A syncmer is a run of words whose smallest inner run, by hash, lies at its start or its end.
 Whether a run is chosen depends on its own words only, never on its neighbours, so an edit
-changes the anchors around it and leaves all others in place.  A fingerprint keeps the
-smallest anchor hashes of a text; two fingerprints estimate how many anchors the texts share.
+changes the anchors around it and leaves all others in place.  A sketch keeps all anchors of a
+text in order, and two sketches tell how many anchors the texts share in the same order.  A
+fingerprint is a short digest of the whole sketch.
 
 Everything here is a column expression.
 """
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 5
 INNER_WORDS = 2
-SKETCH_SIZE = 128
+#: Most parts of a sketch that a fingerprint has a hash for.
+FINGERPRINT_PARTS = 128
 HEX_DIGITS = 8
 #: Thai to Lao, Khmer, kana and Han letters.
 UNSPACED = r"\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
@@ -52,30 +54,55 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def sketch(text: Column, size: int = SKETCH_SIZE) -> Column:
-    """The ``size`` smallest distinct anchor hashes of a text, as an ascending array.
+def sketch(text: Column) -> Column:
+    """The anchor hashes of a text in order; one that comes again counts where it stands first.
 
     A text too short to have an anchor is represented by the hash of all its words.
     """
 
-    def smallest(hashes: Column) -> Column:
-        chosen = F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors(hashes)))), 1, size)
-        return _let(chosen, lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(F.hash(hashes))))
+    def ordered(hashes: Column) -> Column:
+        return _let(F.array_distinct(F.array_compact(anchors(hashes))), lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(F.hash(hashes))))
 
-    return _let(word_hashes(text), smallest)
+    return _let(word_hashes(text), ordered)
 
 
 def fingerprint(sketched: Column) -> Column:
-    """A sketch as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(sketched, lambda h: F.lpad(F.lower(F.hex(h.cast("long") + F.lit(1 << 31))), HEX_DIGITS, "0")), "")
+    """A sketch as text: eight hexadecimal digits for each of up to ``FINGERPRINT_PARTS`` equal parts."""
+    length = F.ceil(F.size(sketched) / FINGERPRINT_PARTS).cast("int")
+    parts = F.transform(F.sequence(F.lit(1), F.size(sketched), length), lambda i: F.hash(F.slice(sketched, i, length)))
+    return F.array_join(F.transform(parts, lambda h: F.lpad(F.lower(F.hex(h.cast("long") + F.lit(1 << 31))), HEX_DIGITS, "0")), "")
 
 
-def likeness(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
-    """Estimated share of anchors that two sketched texts have in common, from 0 to 1.
+def _longest_in_order(a: Column, b: Column) -> Column:
+    """Length of the longest common subsequence of two arrays that hold the same distinct values.
 
-    Exact while both texts together have at most ``size`` anchors.
+    Values that follow each other in both arrays form a block, which is taken whole or not at all.
     """
-    return _let(
-        F.slice(F.sort_array(F.array_union(a, b)), 1, size),
-        lambda smallest: F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest),
-    )
+
+    def by_value(values: Column) -> Column:
+        return F.sort_array(F.transform(values, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+
+    def best(places: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(places) - 1), lambda i: (i == 0) | (F.get(places, i) != F.get(places, i - 1) + 1))
+        return _let(starts, lambda s: F.aggregate(
+            F.transform(s, lambda i, k: F.struct(F.get(places, i).alias("at"), (F.coalesce(F.get(s, k + 1), F.size(places)) - i).alias("size"))),
+            F.array().cast("array<struct<at:int,total:int>>"),
+            lambda done, block: F.array_append(done, F.struct(
+                block["at"].alias("at"),
+                (block["size"] + F.coalesce(F.array_max(F.transform(F.filter(done, lambda d: d["at"] < block["at"]), lambda d: d["total"])), F.lit(0))).alias("total"),
+            )),
+            lambda done: F.array_max(F.transform(done, lambda d: d["total"])),
+        ))
+
+    pairs = _let(by_value(b), lambda other: F.transform(by_value(a), lambda x, k: F.struct(x["at"].alias("a"), F.get(other, k)["at"].alias("b"))))
+    return _let(F.transform(F.sort_array(pairs), lambda p: p["b"]), best)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two sketched texts that both have in the same order, from 0 to 1."""
+
+    def share(ours: Column, theirs: Column) -> Column:
+        matched = F.when(ours == theirs, F.size(ours)).otherwise(_longest_in_order(ours, theirs))
+        return matched / (F.size(a) + F.size(b) - F.size(ours))
+
+    return _let(F.array_intersect(a, b), lambda ours: _let(F.array_intersect(b, a), lambda theirs: share(ours, theirs)))

@@ -20,6 +20,19 @@ def test_anchors_depend_on_their_own_words_only(spark):
     assert near[1].near > 0.9 and near[2].near > 0.9 and near[6].near < 0.1 and near[3].print == near[4].print != near[5].print
 
 
+def test_long_texts_show_single_edits_and_changed_order(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    third = len(words) // 3
+    edited = [[*words[:k], "other", *words[k + 1 :]] for k in range(1000, 20_000, 4000)]
+    swapped = words[third : 2 * third] + words[:third] + words[2 * third :]
+    rows = [(i, " ".join(w)) for i, w in enumerate([words, swapped, *edited])]
+    sketched = spark.createDataFrame(rows, "doc_id int, text string").select("doc_id", fingerprints.sketch(F.col("text")).alias("sketch")).cache()
+    first = sketched.where("doc_id = 0").select(F.col("sketch").alias("first"))
+    found = sketched.join(first).select("doc_id", fingerprints.likeness(F.col("sketch"), F.col("first")).alias("near"), fingerprints.fingerprint(F.col("sketch")).alias("print")).orderBy("doc_id").collect()
+    assert len({r.print for r in found}) == len(rows)
+    assert found[0].near == 1 and 0.6 < found[1].near < 0.7 and all(0.99 < r.near < 1 for r in found[2:])
+
+
 def test_syncmers_equal_a_search_of_every_run(spark):
     hashes = [(i * 7919) % 1009 for i in range(60)]
     frame = spark.createDataFrame([(hashes,)], "h array<int>")
