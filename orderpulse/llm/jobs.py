@@ -13,7 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, decontamination, language, near_duplicates, quality, sharding, text_probability, toxicity, url_filter
+from orderpulse.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    language,
+    near_duplicates,
+    quality,
+    resampling,
+    sharding,
+    simhash,
+    text_probability,
+    toxicity,
+    url_filter,
+)
 from orderpulse.llm.labels import fold
 from orderpulse.sources.tables import read_table
 
@@ -93,3 +106,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode_documents(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash groups of documents: ``doc_id, fingerprint, component_id``."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"))
+
+
+def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of application, per language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark: ``doc_id, n_features, weight, score, rank``."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
