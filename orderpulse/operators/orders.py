@@ -15,7 +15,7 @@ filtered event columns, and the plan reads each per-order row once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.expressions import (
@@ -36,12 +36,15 @@ from orderpulse.functions.expressions import (
 ORDER_GROUP = ["pin_code", "partner_id", "order_month", "order_year"]
 
 
-def order_summary(events: DataFrame, with_status_counts: bool = False, extra: list | None = None) -> DataFrame:
+def order_summary(
+    events: DataFrame, with_status_counts: bool = False, extra: list | None = None, copies: Column | None = None
+) -> DataFrame:
     """One row per order_id with its order time, PIN and final partner.
 
     Columns: ``order_id, pending_ts, pin_code, final_partner`` (null when no
     event names a partner), when asked the 14 status event counts, and any
     ``extra`` aggregate columns, all computed in the same aggregation.
+    A row counts as ``copies`` events (default: one).
     """
     aggs = [
         F.min(F.when(is_status(PENDING), F.col("event_ts"))).alias("pending_ts"),
@@ -49,7 +52,10 @@ def order_summary(events: DataFrame, with_status_counts: bool = False, extra: li
         partner_from_key(F.min(latest_partner_key())).alias("final_partner"),
     ]
     if with_status_counts:
-        aggs += [F.count_if(is_status(s)).alias(c) for s, c in zip(STATUSES, STATUS_COLUMNS)]
+        if copies is None:
+            aggs += [F.count_if(is_status(s)).alias(c) for s, c in zip(STATUSES, STATUS_COLUMNS)]
+        else:
+            aggs += [F.sum(F.when(is_status(s), copies).otherwise(0)).alias(c) for s, c in zip(STATUSES, STATUS_COLUMNS)]
     aggs += extra or []
     return events.groupBy("order_id").agg(*aggs)
 
@@ -222,14 +228,16 @@ def stage_minutes(chain: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(events: DataFrame, with_status_counts: bool = False, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
+def order_facts(
+    events: DataFrame, with_status_counts: bool = False, hot_rows: int = HOT_ORDER_ROWS, copies: Column | None = None
+) -> DataFrame:
     """Keys, milestones and stage minutes of every placed order, one row each.
 
     The building block of every delivery report: ``order_id, pin_code,
     partner_id, pending_ts, order_month, order_year``, optionally the 14
     status counts, the milestone times and ``*_minutes`` durations.
     """
-    keys = keys_from_summary(order_summary(events, with_status_counts))
+    keys = keys_from_summary(order_summary(events, with_status_counts, copies=copies))
     return stage_minutes(milestones_from_anchors(events, keys, hot_rows))
 
 

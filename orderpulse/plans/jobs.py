@@ -50,7 +50,7 @@ def requestor_statistics(spark: SparkSession, folder: str) -> DataFrame:
 # Loading and refreshing ---------------------------------------------------
 
 def eventlog_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the feed lines, quarantine invalid ones and store valid rows in the feed log."""
+    """Parse the feed lines, quarantine invalid ones and load the valid ones into the event log."""
     return refresh.load_feed(spark, read_event_lines(spark, folder), namespace_root(spark, folder))
 
 
@@ -67,7 +67,7 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eventlog_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Append to the log only the feed events it does not already hold."""
+    """Merge the feed into the event log and return the events it did not hold before."""
     return refresh.merge_feed(spark, _events(spark, folder), read_event_lines(spark, folder), namespace_root(spark, folder))
 
 

@@ -1,119 +1,111 @@
-"""Loading the feed into the log and refreshing the stored reports.
-
-Stored tables live in a namespace under the storage root (see
-:mod:`orderpulse.sources.tables`).  Loaded feed rows are written
-partitioned by feed file with dynamic partition overwrite: re-running a
-load, or restarting one that stopped half way, rewrites the same file
-partitions and never appends a line twice.  Reports are written as new
-versions, so a refresh that fails leaves the previous report readable.
+"""Loading feed lines into the event log and refreshing the stored reports.
+
+All jobs write the one event log (see :mod:`orderpulse.sources.event_log`) and both reports are
+computed from it.  Invalid lines go to a quarantine table instead.  Every stored table lives under
+a namespace of the storage root (see :mod:`orderpulse.sources.tables`), and each refresh adds a
+version, so one that fails leaves the previous tables readable and one that runs again ends with
+the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.plans.reports import delivery_statistics, requestor_statistics
-from orderpulse.sources.feed import feed_violations, parse_feed_lines, valid_feed_events
-from orderpulse.sources.tables import (
-    EVENT_COLUMNS,
-    conform_events,
-    read_version,
-    table_path,
-    table_versions,
-    write_clustered_log,
-    write_version,
-)
+from orderpulse.sources.event_log import FIRST_LOG, as_source, rebuild_log, replace_sources, times_brought
+from orderpulse.sources.feed import feed_violations, parse_feed_lines
+from orderpulse.sources.tables import EVENT_COLUMNS, read_version, replace_table, table_path, table_versions, write_staged, write_version
 
 REPORT_KEY = ["pin_code", "partner_id", "order_month", "order_year"]
+QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def quarantine_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Store the invalid feed lines with a reason as a new quarantine version."""
-    path = table_path(spark, "feed_quarantine", root)
-    version = write_version(spark, feed_violations(lines), path)
-    return read_version(spark, path, version)
+    return replace_table(spark, feed_violations(lines), "feed_quarantine", root)
+
+
+def _parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid events with file and line number, and invalid lines with a reason; parsed once."""
+    parsed = write_staged(parse_feed_lines(lines), "parsed-feed")
+    return (
+        parsed.where("reason is null").select("file_name", "line_no", *EVENT_COLUMNS),
+        parsed.where("reason is not null").select(*QUARANTINE_COLUMNS),
+    )
+
+
+def _replace_files(spark: SparkSession, lines: DataFrame, root: str):
+    """Put feed files in place of what they brought before, in the log and in the quarantine."""
+    files = [row.file_name for row in lines.select("file_name").distinct().collect()]
+    valid, bad = _parse(lines)
+    if table_versions(spark, table_path(spark, "feed_quarantine", root)):
+        earlier = read_version(spark, table_path(spark, "feed_quarantine", root))
+        bad = earlier.where(~F.col("file_name").isin(files)).unionByName(bad)
+    replace_table(spark, bad, "feed_quarantine", root)
+    return valid, replace_sources(spark, as_source(valid, F.col("file_name")), files, root)
 
 
 def load_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Parse feed lines, quarantine bad ones and store valid rows in the feed log.
+    """Load feed files into the log and quarantine their invalid lines; return the valid ones.
 
-    Lines are parsed once and kept (memory, spilling to disk) for the two
-    writes.  The feed log is partitioned by ``file_name`` and rewritten per
-    file, so loading the same files again gives the same table.  Returns the
-    stored feed log.
+    Files that were loaded before are replaced whole, also by files without any valid line; what
+    other sources brought stays.
     """
-    parsed = parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        write_version(spark, bad, table_path(spark, "feed_quarantine", root))
-        valid = parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
-        path = table_path(spark, "feed_log", root)
-        write_clustered_log(valid, path, mode="overwrite", partition_by="file_name", spread=_tasks_per_file(valid))
-    finally:
-        parsed.unpersist()
-    # Read back with the written schema, so the file-name partition stays a string.
-    return spark.read.schema(valid.schema).parquet(path).select(*valid.columns)
-
+    if table_versions(spark, table_path(spark, "event_log", root)):
+        return _replace_files(spark, lines, root)[0]
+    valid, bad = _parse(lines)
+    replace_table(spark, bad, "feed_quarantine", root)
+    rebuild_log(spark, as_source(valid, F.col("file_name")), root)
+    return valid
 
-# Rows of one feed file that one write task should handle.
-ROWS_PER_WRITE_TASK = 1_000_000
 
+def rebuild_from_feed(spark: SparkSession, order_events: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Make the log hold exactly the first log and the valid feed lines; return it."""
+    valid, bad = _parse(lines)
+    replace_table(spark, bad, "feed_quarantine", root)
+    return rebuild_log(spark, as_source(order_events, F.lit(FIRST_LOG)).unionByName(as_source(valid, F.col("file_name"))), root)
 
-def _tasks_per_file(rows: DataFrame) -> int:
-    """Write tasks per feed file: enough that none handles more than ROWS_PER_WRITE_TASK rows."""
-    largest = rows.groupBy("file_name").count().agg(F.max("count")).first()[0] or 0
-    return max(1, -(-largest // ROWS_PER_WRITE_TASK))
 
+def store_reports(spark: SparkSession, log: DataFrame, root: str, copies: Column | None = None) -> DataFrame:
+    """Compute and store both reports from the log; return the delivery report.
 
-def full_log(order_events: DataFrame, feed_log: DataFrame) -> DataFrame:
-    """The stored log plus loaded feed rows, as six event columns ('' for no partner)."""
-    return conform_events(order_events).unionByName(feed_log.select(*EVENT_COLUMNS))
+    Status counts take each distinct event once, or as often as ``copies`` says.  Nothing else in
+    the reports depends on repeats.
+    """
+    replace_table(spark, requestor_statistics(log), "requestor_statistics", root)
+    return replace_table(spark, delivery_statistics(log, copies), "delivery_statistics", root)
 
 
 def nightly_refresh(spark: SparkSession, order_events: DataFrame, lines: DataFrame, root: str) -> DataFrame:
-    """Load new feed lines, then rebuild both reports from the whole log.
+    """Load feed lines and rebuild both reports; every line and logged row counts, repeated ones too."""
+    return store_reports(spark, rebuild_from_feed(spark, order_events, lines, root), root, times_brought())
 
-    Returns the stored delivery report; the requestor report is stored too.
-    """
-    feed_log = load_feed(spark, lines, root)
-    log = full_log(order_events, feed_log)
-    delivery_path = table_path(spark, "delivery_statistics", root)
-    requestor_path = table_path(spark, "requestor_statistics", root)
-    delivery_version = write_version(spark, delivery_statistics(log), delivery_path)
-    write_version(spark, requestor_statistics(log), requestor_path)
-    return read_version(spark, delivery_path, delivery_version)
 
+def distinct_refresh(spark: SparkSession, order_events: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Load feed lines and rebuild both reports, each distinct event counting once."""
+    return store_reports(spark, rebuild_from_feed(spark, order_events, lines, root), root)
 
-def new_feed_events(order_events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct valid feed events that the log does not already hold.
 
-    Comparison is exact on the six event columns, except that a null
-    partner equals ''.  Both sides are reduced to distinct rows before the
-    anti-join, so resent lines collapse before the shuffle.
+def correct_feed(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Load corrected feed files in place of their earlier versions and bring both reports in line.
+
+    Returns the events that were ``added`` to the log or ``removed`` from it.
     """
-    feed = valid_feed_events(lines).select(*EVENT_COLUMNS).distinct()
-    known = conform_events(order_events).distinct()
-    condition = [feed[c].eqNullSafe(known[c]) for c in EVENT_COLUMNS]
-    return feed.join(known, condition, "left_anti")
+    _, correction = _replace_files(spark, lines, root)
+    store_reports(spark, correction.log, root)
+    return correction.changes
 
 
 def merge_feed(spark: SparkSession, order_events: DataFrame, lines: DataFrame, root: str) -> DataFrame:
-    """Append the new feed events to the stored additions table, at most once each.
+    """Add the feed's events to the log; return those that the first log did not hold."""
+    log = rebuild_from_feed(spark, order_events, lines, root)
+    return log.where(~F.map_contains_key("copies", F.lit(FIRST_LOG))).select(*EVENT_COLUMNS)
 
-    The additions table is rewritten as a new version holding its previous
-    rows plus the new ones (distinct), so a second run adds nothing.
-    Returns the new events.
-    """
-    new_rows = new_feed_events(order_events, lines)
-    path = table_path(spark, "log_additions", root)
-    if table_versions(spark, path):
-        combined = read_version(spark, path).select(*EVENT_COLUMNS).unionByName(new_rows).distinct()
-    else:
-        combined = new_rows
-    write_version(spark, combined, path)
-    return new_rows
+
+def store_compacted_log(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Make the log hold one row per distinct event, with its first load time, and return it."""
+    return rebuild_log(spark, as_source(events, F.lit(FIRST_LOG)), root).select(*EVENT_COLUMNS, "loaded_at")
 
 
 def upsert_report(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -153,22 +145,6 @@ def report_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def compact_log(events: DataFrame) -> DataFrame:
-    """One row per distinct event (null partner equals ''), keeping the first load time."""
-    return (
-        events.withColumn("partner_id", F.coalesce(F.col("partner_id"), F.lit("")))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.min("loaded_at").alias("loaded_at"))
-    )
-
-
-def store_compacted_log(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """Write the compacted log, clustered by order and event time, and read it back."""
-    path = table_path(spark, "event_log_compacted", root)
-    write_clustered_log(compact_log(events), path, mode="overwrite")
-    return spark.read.parquet(path)
-
-
 def refresh_report_version(spark: SparkSession, events: DataFrame, seed: DataFrame, root: str, as_of_version: int | None = None) -> DataFrame:
     """Keep every refresh of the delivery report and return one earlier version.
 

@@ -13,7 +13,7 @@ statuses they need, and one aggregation by report group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.expressions import STATUS_COLUMNS, rounded_average
@@ -96,9 +96,9 @@ def delivery_statistics_from_facts(facts: DataFrame) -> DataFrame:
     return delivery_statistics_from_sums(delivery_group_sums(facts))
 
 
-def delivery_statistics(events: DataFrame) -> DataFrame:
-    """Monthly delivery report per PIN and final partner (23 columns)."""
-    return delivery_statistics_from_facts(order_facts(events, with_status_counts=True))
+def delivery_statistics(events: DataFrame, copies: Column | None = None) -> DataFrame:
+    """Monthly delivery report per PIN and final partner (23 columns); a row counts as ``copies`` events, by default one."""
+    return delivery_statistics_from_facts(order_facts(events, with_status_counts=True, copies=copies))
 
 
 def group_status_counts(events: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderpulse.sources.tables import write_staged
+
 # Columns of a feed line, bound by position.
 FEED_FIELDS = ["requestor_id", "order_id", "partner_id", "pin_code", "status", "event_ts"]
 
@@ -116,16 +118,21 @@ def feed_violations(lines: DataFrame) -> DataFrame:
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw feed files on storage as ``file_name, line_no, line`` rows.
 
-    Each file is read as one text value and split on line ends (CRLF or
-    LF), so line numbers are exact; a feed file holds one week of arrivals,
-    a bounded unit of work for one task.  The line end after the last line
-    does not start another line.
+    Lines end in LF or CRLF, and the last one may lack its end.  A large file is read in splits, by
+    many tasks.  A line's number is its place in its split plus the number of lines in the file's
+    earlier splits.  How files are cut into splits can change between two scans, so the lines are
+    read once and staged, and numbered from there.  File names must differ between folders.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    read = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace(F.col("value"), "\r?\n$", "").alias("value"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    numbered = files.filter(F.col("value") != "").select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("_pos", "line")
+    lines = write_staged(read, "feed-lines")
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return lines.join(offsets, ["file_name", "_split"]).select(
+        "file_name", (F.col("_place") + F.col("_offset") + 1).cast("int").alias("line_no"), "line"
     )
-    return numbered.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ def read_stored_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_delivery_stats")
 
 
-def conform_events(events: DataFrame) -> DataFrame:
-    """The six event columns with a missing partner written as ''."""
+def conform_events(events: DataFrame, *others: str) -> DataFrame:
+    """The six event columns with a missing partner written as '', and any ``others``."""
     return events.select(
         "requestor_id",
         "order_id",
@@ -53,6 +54,7 @@ def conform_events(events: DataFrame) -> DataFrame:
         "pin_code",
         "status",
         "event_ts",
+        *others,
     )
 
 
@@ -92,35 +94,14 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{storage_root(spark)}/orderpulse/{name}"
 
 
-def write_clustered_log(
-    events: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    partition_by: str | None = None,
-    spread: int = 4,
-) -> None:
-    """Write events clustered by order and time, so per-order reads touch few files.
-
-    Rows are range-partitioned on (order_id, event_ts) and sorted inside
-    each file, so files cover disjoint order-id ranges and Parquet min/max
-    statistics on ``order_id`` let later reads skip most row groups.  The
-    range bounds are sampled over both columns, so an order id holding a
-    large share of rows is split by time over several tasks.  With ``partition_by`` (one
-    folder per value, rewritten by dynamic overwrite) each value's rows go
-    to at most ``spread`` tasks, chosen by a hash of the order id: a large
-    value is still split, and a small one does not become hundreds of tiny
-    files.
+def write_staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the storage root and read it back.
+
+    For rows that several later steps must see alike, or that are read from a table about to be rewritten.
     """
-    if partition_by:
-        bucket = F.pmod(F.xxhash64("order_id"), F.lit(spread))
-        clustered = events.repartition(F.col(partition_by), bucket).sortWithinPartitions(
-            partition_by, "order_id", "event_ts"
-        )
-        writer = clustered.write.mode(mode).partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    else:
-        clustered = events.repartitionByRange("order_id", "event_ts").sortWithinPartitions("order_id", "event_ts")
-        writer = clustered.write.mode(mode)
-    writer.parquet(path)
+    path = f"{storage_root(df.sparkSession)}/orderpulse/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
