@@ -51,6 +51,7 @@ ACCEPTED = "Accepted"
 PICKED_UP = "PickedUp"
 ARRIVED = "ArrivedatDoorStep"
 DELIVERED = "Delivered"
+DROPPED = "Dropped"
 CANCELLED = "Cancelled"
 FAILED = "DeliveryFailed"
 RETURNED = "Returned"

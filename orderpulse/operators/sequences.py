@@ -45,3 +45,18 @@ def consecutive_pairs(
         key, F.lag("_last").over(across_window).alias("from_value"), F.col("_first").alias("to_value")
     ).filter(F.col("from_value").isNotNull())
     return within.unionByName(across)
+
+
+def running_total(rows: DataFrame, key: str, at: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows at or before each row's time ``at``.
+
+    Rows at the same time count together.  Totals are kept per day and carried from one day to the
+    next, so a key with a large share of the rows is spread over as many tasks as it has days.
+    """
+    dated = rows.withColumn("_day", F.to_date(at))
+    per_day = dated.groupBy(key, "_day").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select(key, "_day", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    within = F.sum(value).over(Window.partitionBy(key, "_day").orderBy(at))
+    counted = dated.withColumn("_within", within).join(carried, [key, "_day"])
+    return counted.withColumn(name, F.col("_carried") + F.col("_within")).drop("_day", "_within", "_carried")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import analytics, graph, orders, quality, requestors, time_travel
+from orderpulse.operators import analytics, assignments, forecasts, graph, orders, quality, requestors, settling, time_travel
 from orderpulse.plans import refresh, reports
 from orderpulse.sources.tables import (
     namespace_root,
@@ -339,6 +339,33 @@ def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.status_transition_counts(_events(spark, folder))
 
 
+def assignment_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each assignment request with the acceptance that answered it."""
+    return assignments.assignment_rounds(_events(spark, folder))
+
+
+def partner_concurrent_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders each partner held at once, per hour."""
+    return assignments.partner_concurrent_orders(_events(spark, folder))
+
+
+def monthly_figures_settling(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Each month's figures as known on the days after its end."""
+    return settling.monthly_figures_settling(_events(spark, folder), days)
+
+
+# Forecasts -----------------------------------------------------------------
+
+def delivery_time_forecast(spark: SparkSession, folder: str, cutoff: str = forecasts.DEFAULT_CUTOFF) -> DataFrame:
+    """Expected delivery minutes of orders placed from a moment on."""
+    return forecasts.delivery_time_forecast(_events(spark, folder), cutoff)
+
+
+def pin_demand_forecast(spark: SparkSession, folder: str, start: str = forecasts.DEFAULT_CUTOFF[:10], days: int = 7) -> DataFrame:
+    """Expected orders per PIN and day of the next week."""
+    return forecasts.pin_demand_forecast(_events(spark, folder), start, days)
+
+
 # Data quality --------------------------------------------------------------
 
 def orders_without_pending(spark: SparkSession, folder: str) -> DataFrame:
