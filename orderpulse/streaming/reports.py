@@ -34,14 +34,14 @@ from orderpulse.sources.tables import EVENT_COLUMNS, partition_values, read_vers
 
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_to_end(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _write_batch_partition(df: DataFrame, path: str, column: str) -> None:
+def write_batch_partition(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -59,11 +59,11 @@ def ingest_feed_stream(spark: SparkSession, lines: DataFrame, root: str) -> Data
         parsed = parse_feed_lines(batch).persist()
         valid = parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
         bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        _write_batch_partition(valid, log_path, "file_name")
-        _write_batch_partition(bad, quarantine_path, "file_name")
+        write_batch_partition(valid, log_path, "file_name")
+        write_batch_partition(bad, quarantine_path, "file_name")
         parsed.unpersist()
 
-    _run(lines.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/feed_ingest", root))
+    run_to_end(lines.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/feed_ingest", root))
     schema = "file_name string, line_no int, requestor_id string, order_id string, partner_id string, pin_code string, status string, event_ts timestamp_ntz"
     return spark.read.schema(schema).parquet(log_path).select(
         "file_name", "line_no", *EVENT_COLUMNS
@@ -212,7 +212,7 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
         facts_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
-    _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
+    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
     return delivery_statistics_from_sums(sums_table.current())
 
 
@@ -273,7 +273,7 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
-    _run(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
+    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
     return requestor_statistics_from_parts(*[table.current() for table, _ in parts])
 
 
@@ -300,5 +300,5 @@ def status_counts_hourly(spark: SparkSession, events: DataFrame, root: str) -> D
         counts_table.write(merged, batch_id)
 
     writer = windowed.writeStream.outputMode("update").foreachBatch(per_batch)
-    _run(writer, table_path(spark, "_progress/status_counts_hourly", root))
+    run_to_end(writer, table_path(spark, "_progress/status_counts_hourly", root))
     return counts_table.latest()
