@@ -23,23 +23,14 @@ from orderpulse.functions.expressions import (
     rounded_average,
     rounded_percentage,
 )
-from orderpulse.operators.orders import keys_from_summary, milestones_from_anchors, order_summary, stage_minutes
+from orderpulse.operators.orders import order_chain, stage_minutes
 from orderpulse.operators.sequences import consecutive_pairs
 
 
 def order_outcomes(events: DataFrame) -> DataFrame:
     """Placed orders with keys, milestone minutes and outcome flags, one row each."""
-    summary = order_summary(
-        events,
-        extra=[
-            F.count_if(is_status(CANCELLED)).alias("cancelled_events"),
-            F.count_if(is_status(FAILED)).alias("failed_events"),
-            F.count_if(is_status(DELIVERED)).alias("delivered_events"),
-            F.count_if(is_status(RETURNED)).alias("returned_events"),
-        ],
-    )
-    keys = keys_from_summary(summary)
-    return stage_minutes(milestones_from_anchors(events, keys))
+    flags = {"cancelled_events": CANCELLED, "failed_events": FAILED, "delivered_events": DELIVERED, "returned_events": RETURNED}
+    return stage_minutes(order_chain(events, extra=[F.count_if(is_status(status)).alias(name) for name, status in flags.items()]))
 
 
 def pin_monthly_delivery_time(facts: DataFrame) -> DataFrame:

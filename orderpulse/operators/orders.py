@@ -6,11 +6,11 @@ count_if), so an order id holding a huge share of the rows still reduces to
 one row per task before it crosses the network.
 
 Milestones form a chain (accept >= order time, pickup >= accept, arrival >=
-pickup; delivery >= order time).  Each link left-joins the per-order rows
-to the events of one or two statuses at or after the previous link and
-takes the ``min``.  The per-order side stays hash-partitioned by
-``order_id`` from its first aggregation, so each link shuffles only the
-filtered event columns, and the plan reads each per-order row once.
+pickup; delivery >= order time).  The distinct times of those statuses are
+gathered in the same aggregation and the chain is read off them, so the
+log is scanned and shuffled once.  Only for orders with an outsized share
+of the rows, each link joins the order to its events, spread over salt
+buckets.
 """
 
 from __future__ import annotations
@@ -146,36 +146,17 @@ def heavy_orders(
     return spark.createDataFrame(rows, "_hot_oid string, _buckets int")
 
 
-def _first_at_or_after(
-    events: DataFrame,
-    chain: DataFrame,
-    anchor: str,
-    targets: dict[str, str],
-    heavy: DataFrame | None = None,
-) -> DataFrame:
-    """Add the earliest event of each target status at or after each order's ``anchor``.
+def _first_at_or_after(events: DataFrame, chain: DataFrame, anchor: str, targets: dict[str, str], heavy: DataFrame) -> DataFrame:
+    """Add the earliest event of each target status at or after each heavy order's ``anchor``.
 
-    ``chain`` has one row per order and is already hash-partitioned by
-    ``order_id``; it is the streamed side of a left join to the events of
-    the target statuses (the only side that is shuffled), and the join
-    output is reduced back to one row per order without another shuffle.
-    A null anchor or no match gives null.
-
-    With ``heavy`` orders, their events are spread over salt buckets and
-    their chain row is repeated once per bucket, so no single task joins a
-    heavy order's events; a second ``min`` folds the buckets together.
+    Events are spread over salt buckets and the order's chain row is repeated once per bucket, so no
+    single task joins a heavy order's events; a second ``min`` folds the buckets together.  A null
+    anchor or no match gives null.
     """
     candidates = events.filter(F.col("status").isin(list(targets))).select(
         F.col("order_id").alias("_oid"), F.col("status").alias("_status"), F.col("event_ts").alias("_ts")
     )
     firsts = [F.min(F.when(F.col("_status") == s, F.col("_ts"))).alias(n) for s, n in targets.items()]
-    if heavy is None:
-        condition = (chain["order_id"] == candidates["_oid"]) & (candidates["_ts"] >= chain[anchor])
-        joined = chain.join(candidates, condition, "left")
-        # Every chain column is constant per order, so grouping by all of them
-        # groups by order and keeps them without extra aggregate buffers.
-        return joined.groupBy(*chain.columns).agg(*firsts)
-
     buckets = F.broadcast(heavy)
     spread = candidates.join(buckets, candidates["_oid"] == buckets["_hot_oid"], "left").select(
         "_oid",
@@ -199,23 +180,61 @@ def _first_at_or_after(
     return per_bucket.groupBy(*chain.columns).agg(*[F.min(n).alias(n) for n in targets.values()])
 
 
-def milestones_from_anchors(events: DataFrame, anchors: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
-    """Add the milestone chain to per-order rows that carry ``pending_ts``.
+# Statuses whose times the milestone chain needs, with the column that gathers them.
+_CANDIDATES = {ACCEPTED: "_accepted", PICKED_UP: "_picked_up", ARRIVED: "_arrived", DELIVERED: "_delivered"}
 
-    Heavy orders (see :func:`heavy_orders`) are found first from a sample
-    and salted in every link; with none, the plan is three plain joins.
-    """
-    heavy = heavy_orders(events, hot_rows)
+
+def _chain_from_summary(summary: DataFrame) -> DataFrame:
+    """Turn gathered times into the milestone chain."""
+
+    def first_since(times: str, anchor: str) -> Column:
+        return F.array_min(F.filter(times, lambda ts: ts >= F.col(anchor)))
+
+    return (
+        summary.withColumn("accepted_ts", first_since("_accepted", "pending_ts"))
+        .withColumn("delivered_ts", first_since("_delivered", "pending_ts"))
+        .withColumn("picked_up_ts", first_since("_picked_up", "accepted_ts"))
+        .withColumn("arrived_ts", first_since("_arrived", "picked_up_ts"))
+        .drop(*_CANDIDATES.values())
+    )
+
+
+def _salted_chain(events: DataFrame, anchors: DataFrame, heavy: DataFrame) -> DataFrame:
+    """The milestone chain of heavy orders, link by link, each order spread over salt buckets."""
     chain = _first_at_or_after(events, anchors, "pending_ts", {ACCEPTED: "accepted_ts", DELIVERED: "delivered_ts"}, heavy)
     chain = _first_at_or_after(events, chain, "accepted_ts", {PICKED_UP: "picked_up_ts"}, heavy)
-    chain = _first_at_or_after(events, chain, "picked_up_ts", {ARRIVED: "arrived_ts"}, heavy)
-    return chain
+    return _first_at_or_after(events, chain, "picked_up_ts", {ARRIVED: "arrived_ts"}, heavy)
+
+
+def order_chain(
+    events: DataFrame,
+    with_status_counts: bool = False,
+    hot_rows: int = HOT_ORDER_ROWS,
+    copies: Column | None = None,
+    extra: list | None = None,
+) -> DataFrame:
+    """Report keys, any ``extra`` aggregates and the milestone chain of every placed order, in one pass.
+
+    The distinct times of the few statuses that the chain needs are gathered in the same
+    aggregation as the keys, and combined before the shuffle.  Orders with an outsized share of the
+    events (see :func:`heavy_orders`) are left out of that pass and resolved by salted joins.
+    """
+
+    def keys(rows: DataFrame, *others: Column) -> DataFrame:
+        return keys_from_summary(order_summary(rows, with_status_counts, [*(extra or []), *others], copies))
+
+    times = [F.collect_set(F.when(is_status(status), F.col("event_ts"))).alias(name) for status, name in _CANDIDATES.items()]
+    heavy = heavy_orders(events, hot_rows)
+    if heavy is None:
+        return _chain_from_summary(keys(events, *times))
+    is_heavy, listed = events["order_id"] == heavy["_hot_oid"], F.broadcast(heavy)
+    large = events.join(listed, is_heavy, "left_semi")
+    return _chain_from_summary(keys(events.join(listed, is_heavy, "left_anti"), *times)).unionByName(_salted_chain(large, keys(large), heavy))
 
 
 def order_milestones(events: DataFrame) -> DataFrame:
     """Pending, accepted, picked-up, arrived and delivered times per placed order."""
-    chain = milestones_from_anchors(events, order_first_pending(events))
-    return chain.select("order_id", "pending_ts", "accepted_ts", "picked_up_ts", "arrived_ts", "delivered_ts")
+    return order_chain(events).select("order_id", "pending_ts", "accepted_ts", "picked_up_ts", "arrived_ts", "delivered_ts")
 
 
 def stage_minutes(chain: DataFrame) -> DataFrame:
@@ -237,8 +256,7 @@ def order_facts(
     partner_id, pending_ts, order_month, order_year``, optionally the 14
     status counts, the milestone times and ``*_minutes`` durations.
     """
-    keys = keys_from_summary(order_summary(events, with_status_counts, copies=copies))
-    return stage_minutes(milestones_from_anchors(events, keys, hot_rows))
+    return stage_minutes(order_chain(events, with_status_counts, hot_rows, copies))
 
 
 def order_metrics(events: DataFrame) -> DataFrame:

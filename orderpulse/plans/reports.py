@@ -6,9 +6,8 @@ stage minutes.  ``requestor_statistics``: one row per customer with order
 outcomes, rates, average delivery minutes, most-used PIN and partner.
 
 Plan shape of the delivery report: one aggregation of the log to one row
-per order (status counts, order time, PIN, final partner, all combined
-map-side), three milestone joins that shuffle only the events of the
-statuses they need, and one aggregation by report group.
+per order (status counts, order time, PIN, final partner and milestones, all
+combined map-side) and one aggregation by report group.
 """
 
 from __future__ import annotations

@@ -16,9 +16,9 @@ def _plan(df) -> str:
 def test_delivery_report_plan_shape(spark):
     plan = _plan(reports.delivery_statistics(read_order_events(spark, data_dir("sf0.01"))))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert plan.count("FileScan") <= 4
-    assert plan.count("Exchange") <= 6
-    assert "Window" not in plan
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 2
+    assert "Window" not in plan and "Join" not in plan
 
 
 def test_requestor_report_plan_shape(spark):
