@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.llm.storage import stored
-from orderpulse.llm.words import WordBatch, slices, split_words, without_punctuation, word_runs
+from orderpulse.llm.words import WordBatch, letters_apart, slices, split_words, without_punctuation, word_runs
 
 SEED_WORDS = 3
 #: A run is frequent when it occurs more often than this, and more often than in this share of the texts.
@@ -39,8 +39,8 @@ SLICE_CELLS = 1 << 18
 
 
 def plain_words(texts: pa.Array) -> WordBatch:
-    """Words without ASCII punctuation and with A-Z lower-cased."""
-    return split_words(without_punctuation(texts))
+    """Words without ASCII punctuation and with A-Z lower-cased; letters of scripts without spaces are words."""
+    return split_words(without_punctuation(letters_apart(texts)))
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray], edit: int = EDIT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,8 +185,8 @@ def benchmark_passages(
             )
 
     kind, item_kind = docs.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()
-    passages = stored(texts.mapInArrow(cut, f"`{key}` {kind}, offset long, passage string, runs array<long>"), "passages")
-    passages = passages.withColumn("_passage", F.monotonically_increasing_id())
+    found = texts.mapInArrow(cut, f"`{key}` {kind}, offset long, passage string, runs array<long>")
+    passages = stored(found.withColumn("_passage", F.monotonically_increasing_id()), "passages")
     owners = passages.select(F.col("_passage").alias("_in"), F.explode("runs").alias("run")).join(seeds, "run").select("_in", "_item").distinct()
     pairs = owners.join(passages, F.col("_in") == F.col("_passage")).join(items, "_item").select(key, "offset", "passage", "_item_key", "_item_text")
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.storage import stored
-from orderpulse.llm.words import split_words, word_runs
+from orderpulse.llm.words import letters_apart, split_words, word_runs
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -48,7 +48,7 @@ def branches(texts: pa.Array, length: int, trees: int = TREES) -> np.ndarray:
 
     Texts without words have no branch; 0 stands for none.
     """
-    text, _, runs = word_runs(split_words(texts), SHINGLE_WORDS, whole_short_texts=True)
+    text, _, runs = word_runs(split_words(letters_apart(texts)), SHINGLE_WORDS, whole_short_texts=True)
     order = np.argsort(text, kind="stable")
     text, runs = text[order], (runs[order] >> np.uint64(32)).astype(np.uint32)
     result = np.zeros((len(texts), trees), np.uint64)
@@ -70,7 +70,7 @@ def branches(texts: pa.Array, length: int, trees: int = TREES) -> np.ndarray:
 
 def similarities(texts: pa.Array) -> np.ndarray:
     """Jaccard similarity of the shingle sets of every two texts."""
-    text, _, runs = word_runs(split_words(texts), SHINGLE_WORDS, whole_short_texts=True)
+    text, _, runs = word_runs(split_words(letters_apart(texts)), SHINGLE_WORDS, whole_short_texts=True)
     _, shingle, texts_with = np.unique(runs, return_inverse=True, return_counts=True)
     kinds = max(1, len(texts_with))
     text, shingle = np.divmod(np.unique(text * kinds + shingle), kinds)
@@ -163,8 +163,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, key: str = "d
     ``threshold``, and always when their texts are equal.  ``links`` counts the other documents
     that a document is linked to and ``near_texts`` the other texts among them.  Documents that
     links connect, directly or through others, share a class, named by its smallest key.  A null
-    text counts as empty; a text of fewer than five words is one shingle, and a text without words is linked to equal texts only.  Words are compared with A-Z
-    lower-cased.  Repeated rows are documents of their own.
+    text counts as empty; a text of fewer than five words is one shingle, and a text without words is
+    linked to equal texts only.  Words are compared with A-Z lower-cased, and each letter of a script
+    without spaces, such as Chinese or Thai, is a word.  Repeated rows are documents of their own.
     """
     length = prefix_length(threshold)
     kind = docs.schema[key].dataType.simpleString()

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.storage import stored
 
-#: Segments deeper than this share one last part of the template.
-TREE_DEPTH = 6
 #: A position is variable when it holds more different segments than this, few of them repeated.
 MOST_BRANCHES = 16
 REPEATS = 4.0
@@ -61,24 +59,41 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
     return best["rule"], best["verdict"]
 
 
+def _after(parts: str, depth: int) -> Column:
+    return F.slice(parts, depth + 1, F.size(parts))
+
+
+def _without_number(part: Column, other: Column) -> Column:
+    """``*`` for a part that is a number, with or without a file ending."""
+    return F.when(part.rlike(r"\A[0-9]+(\.[a-z]+)?\z"), F.lit("*")).otherwise(other)
+
+
+def _shared(tree: DataFrame, parts: str, prefix: str, depth: int) -> bool:
+    """Whether different rows with more than ``depth`` parts still share a prefix on their host."""
+    return not tree.where(F.size(parts) > depth).groupBy("host", prefix).count().where("count > 1").isEmpty()
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """Add ``template``, an array, to distinct ``host, path, urls`` rows.
 
-    One level of the tree after the other is generalised below the templates found so far.
+    One level of the tree after the other is generalised below the templates found so far, as deep
+    as different paths still share a template.  Below that, nothing is left to compare, and the rest
+    of each path is added at once.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     tree = stored(paths.withColumn("_parts", segments).withColumn("template", F.array().cast("array<string>")), "paths")
-    deepest = tree.agg(F.max(F.size("_parts"))).first()[0] or 0
-    for depth in range(min(deepest, TREE_DEPTH)):
+    depth = 0
+    while _shared(tree, "_parts", "template", depth):
         part = F.get("_parts", F.lit(depth))
         branches = tree.where(part.isNotNull()).groupBy("host", "template", part.alias("_part")).agg(F.sum("urls").alias("_urls"))
         nodes = branches.groupBy("host", "template").agg(F.count(F.lit(1)).alias("_branches"), F.sum("_urls").alias("_urls"))
         variable = nodes.where((F.col("_branches") > MOST_BRANCHES) & (F.col("_urls") < REPEATS * F.col("_branches"))).select("host", "template", F.lit("*").alias("_any"))
-        known = F.when(part.rlike(r"\A[0-9]+(\.[a-z]+)?\z"), F.lit("*")).otherwise(F.coalesce("_any", part))
+        known = _without_number(part, F.coalesce("_any", part))
         longer = F.when(part.isNull(), F.col("template")).otherwise(F.array_append("template", known))
         tree = stored(tree.join(variable, ["host", "template"], "left").withColumn("template", longer).drop("_any"), "paths")
-    deeper = F.when(F.size("_parts") > TREE_DEPTH, F.array_append("template", F.lit("**"))).otherwise(F.col("template"))
-    return tree.withColumn("template", deeper).drop("_parts")
+        depth += 1
+    rest = F.transform(_after("_parts", depth), lambda part: _without_number(part, part))
+    return tree.withColumn("template", F.concat("template", rest)).drop("_parts")
 
 
 def merge_branches(templates: DataFrame) -> DataFrame:
@@ -88,9 +103,9 @@ def merge_branches(templates: DataFrame) -> DataFrame:
     has a share of their URLs that is within chance of its share in all of them.
     """
     tree = stored(templates.withColumn("branch", F.array().cast("array<string>")), "branches")
-    deepest = tree.agg(F.max(F.size("template"))).first()[0] or 0
-    for depth in range(deepest):
-        part, below = F.get("template", F.lit(depth)), F.slice("template", depth + 2, TREE_DEPTH + 1)
+    depth = 0
+    while _shared(tree, "template", "branch", depth):
+        part, below = F.get("template", F.lit(depth)), _after("template", depth + 1)
         shapes = tree.where(part.isNotNull()).groupBy("host", "branch", part.alias("_part"), below.alias("_below")).agg(F.sum("urls").alias("_urls"))
         branches = shapes.groupBy("host", "branch", "_part").agg(F.sum("_urls").alias("_all"), F.max(F.struct("_urls", "_below")).alias("_main"))
         alike = Window.partitionBy("host", "branch", "_main._below")
@@ -101,7 +116,8 @@ def merge_branches(templates: DataFrame) -> DataFrame:
         merged = branches.select("host", "branch", "_part", F.when(near, shape).otherwise(F.col("_part")).alias("_merged"))
         longer = F.when(F.col("_merged").isNull(), F.col("branch")).otherwise(F.array_append("branch", F.col("_merged")))
         tree = stored(tree.withColumn("_part", part).join(merged, ["host", "branch", "_part"], "left").withColumn("branch", longer).drop("_part", "_merged"), "branches")
-    return tree
+        depth += 1
+    return tree.withColumn("branch", F.concat("branch", _after("template", depth)))
 
 
 def rejected_templates(templates: DataFrame, branch: str = "template") -> DataFrame:

@@ -103,6 +103,21 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLANKED = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
+#: Scripts whose words follow each other without spaces.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+_UNSPACED_LETTER = "([" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS) + "])"
+
+
+def letters_apart(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """Texts with spaces around each letter of a script that is written without spaces, so that it is a word."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    found = pc.match_substring_regex(texts, _UNSPACED_LETTER)
+    if not pc.any(found).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \1 ")
+
+
 def without_punctuation(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     """Texts with every ASCII punctuation mark replaced by a space; null stays null."""
     if isinstance(texts, pa.ChunkedArray):

@@ -85,3 +85,9 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, monkeypatc
     assert set(size) == set(range(6)) and max(size.values()) - min(size.values()) <= 0.01 * sum(size.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and all(len(h) == 1 for h in homes.values())
     assert sharding.shard_by_bytes(docs.limit(0), 6).count() == 0
+
+
+def test_templates_follow_paths_to_their_end(spark):
+    rows = [("h", "/a/b/c/d/e/f/g/h/x", 1), ("h", "/a/b/c/d/e/f/g/i/12/z/7.html", 1), ("h", "/" + "/".join("k" * 400), 1), ("h", "", 1)]
+    found = {r.path: r.template for r in url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, urls long")).collect()}
+    assert found == {rows[0][1]: [*"abcdefghx"], rows[1][1]: [*"abcdefgi", "*", "z", "*"], rows[2][1]: ["k"] * 400, "": []}

@@ -73,3 +73,13 @@ def test_prefixes_are_shortened_until_the_recall_is_reached():
     length = nd.prefix_length(0.8)
     missed = [(1 - 0.8**k) ** nd.TREES for k in (length, length + 1)]
     assert missed[0] <= 1 - nd.RECALL < missed[1]
+
+
+@pytest.mark.parametrize("first, letters", [(0x4E00, 3000), (0x0E01, 40)])
+def test_scripts_without_spaces(spark, first, letters):
+    """Made-up Chinese and Thai texts: a copy with one other letter is linked, an unrelated text is not."""
+    draw = random.Random(2)
+    text, other = ("".join(chr(first + draw.randrange(letters)) for _ in range(400)) for _ in range(2))
+    rows = [(1, text), (2, text[:200] + "x" + text[201:]), (3, other)]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == {(1, 1), (2, 1), (3, 3)}
