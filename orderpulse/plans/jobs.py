@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import analytics, assignments, forecasts, graph, orders, quality, requestors, settling, time_travel
+from orderpulse.operators import (
+    analytics,
+    assignments,
+    comparisons,
+    forecasts,
+    graph,
+    orders,
+    quality,
+    requestors,
+    settling,
+    sharing,
+    time_travel,
+)
 from orderpulse.plans import refresh, reports
 from orderpulse.sources.tables import (
     namespace_root,
@@ -354,6 +366,21 @@ def monthly_figures_settling(spark: SparkSession, folder: str, days: int = 14) -
     return settling.monthly_figures_settling(_events(spark, folder), days)
 
 
+def delivery_time_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What each PIN added to the monthly change of the average delivery time."""
+    return comparisons.delivery_time_change_drivers(_events(spark, folder))
+
+
+def pin_slowest_period(spark: SparkSession, folder: str, allowance: int = 10) -> DataFrame:
+    """The stretch of orders in which each PIN's deliveries were slowest."""
+    return comparisons.pin_slowest_period(_events(spark, folder), allowance)
+
+
+def shareable_eventlog(spark: SparkSession, folder: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Store and return the event log in a form that can be shared without exposing customers."""
+    return replace_table(spark, sharing.shareable_events(_events(spark, folder), k, secret), "shareable_eventlog", namespace_root(spark, folder))
+
+
 # Forecasts -----------------------------------------------------------------
 
 def delivery_time_forecast(spark: SparkSession, folder: str, cutoff: str = forecasts.DEFAULT_CUTOFF) -> DataFrame:
