@@ -1,8 +1,8 @@
 """Passages of documents that repeat benchmark items, also after edits.
 
-The runs of three words in an item that documents have are its seeds.  Only of runs that very
-many texts use, some are left out.  Documents are searched for seeds, and the words around each
-seed form a passage.  Passages join the items that own their seeds, and a Smith-Waterman
+The runs of three words in an item that documents have are its seeds.  A run that very many texts
+use says little by itself, so such runs are seeds two at a time, each with the next ones in the
+item.  Documents are searched for seeds, and the words around each seed form a passage.  Passages join the items that own their seeds, and a Smith-Waterman
 alignment scores how much of the item the passage has in order around the runs they share,
 allowing for replaced, added and missing words.  A long stretch that repeats part of an item
 almost word for word counts whatever its share of the item.
@@ -26,8 +26,9 @@ from orderpulse.llm.words import WordBatch, letters_apart, slices, split_words,
 SEED_WORDS = 3
 #: A run is frequent when it occurs more often than this, and more often than in this share of the texts.
 FREQUENT_TIMES, FREQUENT_SHARE = 100, 0.001
-#: A frequent run is a seed only if none of so many neighbouring runs is used less.
-SEED_SPACING = 4
+#: Two frequent runs form a seed if they start at most so many words apart.  A copy whose equal runs
+#: all lie further apart has too few equal words to reach ``MIN_SCORE``.
+PAIR_REACH = 8
 BITMAP_BITS = 24
 SLICE_BYTES = 4_000_000
 #: Scores of an equal word, and of a replaced, added or missing one.
@@ -111,10 +112,11 @@ def _marked(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def choose_seeds(runs: DataFrame, texts: DataFrame, item_key: str) -> DataFrame:
-    """``item_key, run`` for the seeds of every item: its runs that ``texts`` have, thinned where frequent.
+def choose_seeds(runs: DataFrame, texts: DataFrame, item_key: str) -> tuple[DataFrame, DataFrame]:
+    """``item_key, run`` for the seeds of every item, and the frequent runs.
 
-    Runs that no text has can't lead to a copy, so they never stand in for a neighbour.
+    A seed is a run that ``texts`` have, or :func:`_paired` two frequent ones.  The only run of an
+    item is always a seed.  Runs that no text has can't lead to a copy.
     """
     wanted = _bitmap(runs)
 
@@ -125,10 +127,36 @@ def choose_seeds(runs: DataFrame, texts: DataFrame, item_key: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["run", "times"])
 
     counted = texts.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
-    near = Window.partitionBy(item_key).orderBy("place").rowsBetween(0, SEED_SPACING - 1)
-    rarest = F.min(F.struct("times", "run")).over(near)
-    frequent = F.col("times") > max(FREQUENT_TIMES, FREQUENT_SHARE * texts.count())
-    return runs.join(counted, "run").select(item_key, F.when(frequent, rarest["run"]).otherwise(F.col("run")).alias("run")).distinct()
+    alone = F.count(F.lit(1)).over(Window.partitionBy(item_key)) == 1
+    often = F.col("times") > max(FREQUENT_TIMES, FREQUENT_SHARE * texts.count())
+    known = stored(runs.withColumn("_alone", alone).join(counted, "run").withColumn("_often", often & ~F.col("_alone")), "known-runs")
+    frequent = known.where("_often")
+    following = Window.partitionBy(item_key).orderBy("place").rowsBetween(1, PAIR_REACH)
+    ahead = frequent.withColumn("_ahead", F.collect_list(F.struct("run", "place")).over(following))
+    pairs = ahead.select(item_key, "place", "run", F.explode("_ahead").alias("next")).where(F.col("next.place") - F.col("place") <= PAIR_REACH)
+    turned = F.shiftleft("next.run", 1).bitwiseOR(F.shiftrightunsigned("next.run", 63))
+    paired = pairs.select(item_key, F.col("run").bitwiseXOR(turned).alias("run"))
+    return known.where("not _often").select(item_key, "run").union(paired).distinct(), frequent.select("run")
+
+
+def _paired(text: np.ndarray, first: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and seed of every two runs of a text that start at most ``PAIR_REACH`` words apart, once for each place."""
+    found = []
+    for n in range(1, PAIR_REACH + 1):
+        a = np.flatnonzero((text[n:] == text[:-n]) & (first[n:] - first[:-n] <= PAIR_REACH))
+        seed = runs[a] ^ (runs[a + n] << np.uint64(1) | runs[a + n] >> np.uint64(63))
+        found += [(text[a], first[a], seed), (text[a], first[a + n], seed)]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def find_seeds(batch: WordBatch, wanted: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and seed of what two bitmaps mark as seeds and as frequent runs, in the order of the texts."""
+    text, first, runs = word_runs(batch, SEED_WORDS)
+    often = _marked(frequent, runs)
+    hits = [(text, first, runs), _paired(text[often], first[often], runs[often])]
+    text, first, runs = (np.concatenate(x) for x in zip(*([column[_marked(wanted, hit[2])] for column in hit] for hit in hits)))
+    order = np.lexsort((first, text))
+    return text[order], first[order], runs[order]
 
 
 def shared_stretches(batch: WordBatch, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,15 +192,15 @@ def benchmark_passages(
     runs = stored(_runs_of(items.withColumnRenamed("_item_text", "text"), "_item"), "item-runs")
     reach = int(runs.groupBy("_item").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0) + SEED_WORDS
     texts = docs.where("text is not null").select(key, "text")
-    seeds = stored(choose_seeds(runs, texts, "_item"), "seeds")
-    wanted = _bitmap(seeds)
+    seeds, frequent = choose_seeds(runs, texts, "_item")
+    seeds = stored(seeds, "seeds")
+    wanted, often = _bitmap(seeds), _bitmap(frequent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
             batch = plain_words(rows["text"])
-            text, first, found = word_runs(batch, SEED_WORDS)
-            hit = _marked(wanted.value, found)
-            text, first, found = text[hit], first[hit], found[hit].view(np.int64)
+            text, first, found = find_seeds(batch, wanted.value, often.value)
+            found = found.view(np.int64)
             new = np.flatnonzero((np.diff(text, prepend=-1) > 0) | (np.diff(first, prepend=0) > reach))
             ends = np.append(new[1:], len(text)) - 1 if len(new) else new
             low = np.maximum(first[new] - reach, batch.starts[text[new]])

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from orderpulse.llm import decontamination
 from orderpulse.llm.decontamination import align, benchmark_passages
 
 
@@ -90,3 +91,30 @@ def test_alignment_scores_equal_a_cell_by_cell_alignment():
     passages = [draw.integers(0, 4, draw.integers(1, 20)) for _ in range(60)]
     scores, _, _ = align(items, passages)
     assert [round(s * 2 * len(a)) for s, a in zip(scores, items)] == [smith_waterman(list(a), list(b)) for a, b in zip(items, passages)]
+
+
+def test_copies_that_keep_only_frequent_runs_are_found(spark, monkeypatch):
+    """Every run of the made-up items is frequent; in the copies every fifth word is replaced."""
+    monkeypatch.setattr(decontamination, "FREQUENT_TIMES", 3)
+    draw = random.Random(6)
+    phrases = [" ".join(f"p{n}w{k}" for k in range(4)) for n in range(30)]
+    items = [(i, " ".join(draw.sample(phrases, 10))) for i in range(8)]
+    rows, expected = [(i, " ".join(f"x{draw.randrange(10**6)} {p}" for p in draw.sample(phrases, 3))) for i in range(200)], set()
+    for i, text in items:
+        copy = text.split()
+        copy[4::5] = [f"new{k}" for k in range(len(copy[4::5]))]
+        rows.append((1000 + i, " ".join(copy)))
+        expected.add((1000 + i, i))
+    found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id >= 1000} == expected
+    assert not {r.doc_id for r in found if r.doc_id < 1000}
+
+
+def test_an_item_in_a_script_without_spaces_is_found(spark):
+    """Made-up Thai and Chinese texts, with one letter of the item changed."""
+    draw = random.Random(4)
+    text = lambda first, letters, size: "".join(chr(first + draw.randrange(letters)) for _ in range(size))
+    items = [(0, text(0x0E01, 40, 60)), (1, text(0x4E00, 2000, 60))]
+    rows = [(i, text(0x0E01, 40, 50) + item[:30] + "x" + item[31:] + text(0x4E00, 2000, 50)) for i, item in items] + [(2, text(0x4E00, 2000, 200))]
+    found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
