@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.sources.tables import EVENT_COLUMNS, conform_events, read_version, table_path, table_versions, write_staged
+from orderpulse.sources.tables import EVENT_COLUMNS, claim_version, conform_events, read_version, table_path, table_versions, write_staged
 
 #: Source name of events that were in the log before any feed file.
 FIRST_LOG = "order_events"
@@ -71,8 +71,7 @@ def times_brought() -> Column:
 def rebuild_log(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Write a new version of the log that holds exactly ``rows`` (see :func:`as_source`), and read it."""
     path = _path(spark, root)
-    versions = table_versions(spark, path)
-    _write(_gather(rows), f"{path}/version={versions[-1] + 1 if versions else 1}")
+    _write(_gather(rows), f"{path}/version={claim_version(spark, path)}")
     return read_log(spark, root)
 
 

@@ -143,14 +143,25 @@ def table_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(versions)
 
 
+def claim_version(spark: SparkSession, path: str) -> int:
+    """A version number above all committed ones that no other refresh has taken."""
+    jvm = spark.sparkContext._jvm
+    claims = jvm.org.apache.hadoop.fs.Path(f"{path}/_claims")
+    fs = claims.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(claims)
+    version = max(table_versions(spark, path), default=0) + 1
+    while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(claims, str(version))):
+        version += 1
+    return version
+
+
 def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:
     """Store ``df`` as the next version of the table at ``path``; return its number.
 
     Each version is its own folder with a ``_SUCCESS`` marker written last,
     so readers never see a half-written report.
     """
-    versions = table_versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
+    version = claim_version(spark, path)
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
 
