@@ -28,31 +28,31 @@ def shared_order_edges(events: DataFrame) -> DataFrame:
     return pairs.join(shared.select("order_id"), "order_id")
 
 
-def requestor_linked_accounts(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Requestors in clusters of two or more, with the cluster's smallest id and size."""
-    storage_root(events.sparkSession)  # gives a one-machine session its checkpoint folder
-    edges = shared_order_edges(events).checkpoint()
-    labels = edges.select("requestor_id").distinct().withColumn("label", F.col("requestor_id")).checkpoint()
+def smallest_in_component(edges: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
+    """``node, label`` for every node of ``(node, link)`` edges; the label is its component's smallest node.
+
+    ``edges`` is read in every round, so pass rows that are stored.
+    """
+    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
-        order_labels = edges.join(labels, "requestor_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        spread = (
-            edges.join(order_labels, "order_id")
-            .groupBy("requestor_id")
-            .agg(F.min("label").alias("label"))
-        )
-        jumped = spread.alias("s").join(spread.alias("p"), F.col("s.label") == F.col("p.requestor_id"), "left")
+        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
+        spread = edges.join(link_labels, link).groupBy(node).agg(F.min("label").alias("label"))
+        jumped = spread.alias("s").join(spread.alias("p"), F.col("s.label") == F.col(f"p.{node}"), "left")
         updated = jumped.select(
-            F.col("s.requestor_id").alias("requestor_id"),
+            F.col(f"s.{node}").alias(node),
             F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"),
         ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "requestor_id").filter(
-            F.col("label") < F.col("_old")
-        )
+        changed = updated.join(labels.withColumnRenamed("label", "_old"), node).filter(F.col("label") < F.col("_old"))
         labels = updated
         if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"linked accounts did not settle within {max_rounds} rounds")
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def requestor_linked_accounts(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Requestors in clusters of two or more, with the cluster's smallest id and size."""
+    storage_root(events.sparkSession)  # gives a one-machine session its checkpoint folder
+    labels = smallest_in_component(shared_order_edges(events).checkpoint(), "requestor_id", "order_id", max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "requestor_id", F.col("label").alias("cluster_id"), "cluster_size"

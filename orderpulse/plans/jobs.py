@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from orderpulse.operators import (
     analytics,
     assignments,
+    bundling,
     comparisons,
     forecasts,
     graph,
     orders,
+    partner_effects,
     quality,
     requestors,
     settling,
@@ -376,6 +378,16 @@ def pin_slowest_period(spark: SparkSession, folder: str, allowance: int = 10) ->
     return comparisons.pin_slowest_period(_events(spark, folder), allowance)
 
 
+def partner_fair_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Partners' average delivery minutes, as if all of them served the same areas."""
+    return partner_effects.partner_fair_comparison(_events(spark, folder))
+
+
+def trip_bundling_savings(spark: SparkSession, folder: str, max_wait: int = 15, max_orders: int = 3) -> DataFrame:
+    """Trips and waiting time per PIN if partners carried its orders together."""
+    return bundling.trip_bundling_savings(_events(spark, folder), max_wait, max_orders)
+
+
 def shareable_eventlog(spark: SparkSession, folder: str, k: int = 5, secret: str | None = None) -> DataFrame:
     """Store and return the event log in a form that can be shared without exposing customers."""
     return replace_table(spark, sharing.shareable_events(_events(spark, folder), k, secret), "shareable_eventlog", namespace_root(spark, folder))
