@@ -49,12 +49,22 @@ class LanguageModel:
     allowed: np.ndarray
 
 
+def spelling(words: pa.Array) -> pa.Array:
+    """The letters of each word, with one apostrophe for whatever stands between them.
+
+    Quotes, dashes and digits are written the same way in every language, or differ by typesetting
+    only, so they say nothing.  A word without letters becomes empty.
+    """
+    inner = pc.replace_substring_regex(words, r"^[^\p{L}\p{M}]+|[^\p{L}\p{M}]+$", "")
+    return pc.replace_substring_regex(inner, r"[^\p{L}\p{M}]+", "'")
+
+
 def word_scripts(words: pa.Array) -> np.ndarray:
-    """Index in ``SCRIPTS`` of the highest code point of each word."""
+    """Index in ``SCRIPTS`` of the highest letter of each spelled word; an empty one counts as Latin."""
     if not len(words):
         return np.zeros(0, np.int64)
-    points = np.frombuffer(" ".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-    starts = np.concatenate([[0], np.flatnonzero(points == 0x20) + 1])
+    points = np.frombuffer((" ".join(words.to_pylist()) + " ").encode("utf-32-le"), np.uint32)
+    starts = np.concatenate([[0], np.flatnonzero(points == 0x20)[:-1] + 1])
     highest = np.maximum.reduceat(points, starts)
     run = np.searchsorted(np.fromiter(SCRIPT_STARTS, np.int64), highest, side="right") - 1
     return np.array([SCRIPTS.index(name) for name in SCRIPT_STARTS.values()])[run]
@@ -72,8 +82,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for rows in (part for batch in batches for part in slices(batch)):
         batch, langs = split_words(rows["text"]), rows["lang"].dictionary_encode()
-        letters, script = with_letters(batch.distinct), word_scripts(batch.distinct)
-        word, keys = contexts(batch.distinct, ORDER)
+        words = spelling(batch.distinct)
+        letters, script = with_letters(words), word_scripts(words)
+        word, keys = contexts(words, ORDER)
         bins, lang_of_word = _bins(keys), langs.indices.to_numpy()[batch.text_of_word()]
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             n = np.bincount(batch.codes[lang_of_word == code], minlength=len(letters)) * letters
@@ -107,6 +118,7 @@ def word_scores(words: pa.Array, model: LanguageModel) -> np.ndarray:
 
     Words without a letter, or in a script that no language uses, say nothing.
     """
+    words = spelling(words)
     word, keys = contexts(words, ORDER)
     bins = _bins(keys)
     scores = np.column_stack([np.bincount(word, model.scores[bins, k], minlength=len(words)) for k in range(len(model.languages))])
@@ -220,6 +232,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 def fits_a_language(words: pa.Array, model: LanguageModel) -> np.ndarray:
     """Whether each word is spelled like the words of some language that uses its script."""
+    words = spelling(words)
     word, keys = contexts(words, ORDER)
     bins, size = _bins(keys), np.bincount(word, minlength=len(words))
     chance = (FIT_MARGIN - np.log(BINS)) * size

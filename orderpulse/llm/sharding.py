@@ -68,7 +68,7 @@ def _combine(rows: DataFrame, shards: int, cell: Column) -> DataFrame:
         total, places = difference(parts)
         return pd.DataFrame({"id": frame["id"], "cell": frame["cell"], "places": list(places), "sums": [total] + [None] * (len(frame) - 1)})
 
-    return rows.withColumn("cell", cell).groupBy("cell").applyInPandas(run, "id long, cell long, places array<long>, sums array<long>")
+    return rows.withColumn("cell", cell).groupBy("cell").applyInPandas(run, "id string, cell long, places array<long>, sums array<long>")
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", overhead: int = 16) -> DataFrame:
@@ -91,7 +91,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", overhead:
     )
     same_text = ["_hash", "_check", "text_crc32"]
     groups = sized.groupBy(*same_text).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    groups = stored(groups.withColumn("id", F.xxhash64(*same_text)), "groups")
+    groups = stored(groups.withColumn("id", F.concat_ws(" ", *same_text)), "groups")
     count, rows = groups.agg(F.count(F.lit(1)), F.sum("rows")).first()
     if not count:
         return sized.select(key, "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
@@ -103,9 +103,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", overhead:
     placed = level.select("id", "cell", F.col("places")[0].alias("bin"))
     parts = -(-count // CELL_GROUPS)
     while True:
-        upper = level.where("sums is not null").select(F.col("cell").alias("id"), "sums")
+        upper = level.where("sums is not null").select(F.col("cell").cast("string").alias("id"), "sums")
         level = stored(_combine(upper, shards, cells(parts, CELL_PARTS)), "cells")
-        up = level.select(F.col("id").alias("cell"), F.col("cell").alias("_upper"), "places")
+        up = level.select(F.col("id").cast("long").alias("cell"), F.col("cell").alias("_upper"), "places")
         placed = placed.join(up, "cell").select("id", F.col("_upper").alias("cell"), F.get("places", F.col("bin").cast("int")).alias("bin"))
         if parts <= CELL_PARTS:
             break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from orderpulse.llm import language, quality, toxicity
@@ -64,3 +65,23 @@ def test_languages_and_their_spans(spark):
     assert (first.lang, second.lang, found[1000].lang_pred) == ("aa", "bb", "bb") and abs(second.first_word - 30) <= 2
     nothing = language.train_languages(docs.limit(0))
     assert {r.lang_pred for r in language.identify_languages(docs.limit(3), nothing).collect()} == {language.UNDETERMINED}
+
+
+def test_punctuation_does_not_decide_the_language(spark):
+    """Made-up words: one language is printed with curly quotes and dashes, the other is typed."""
+    draw = random.Random(7)
+    word = {k: lambda v=v: "".join(draw.choices(v, k=draw.randrange(3, 8))) for k, v in {"typed": "aeklmn", "printed": "aeouprst"}.items()}
+    plain = [" ".join(f"{word['typed']()}'{word['typed']()}" for _ in range(30)) for _ in range(200)]
+    curly = [" ".join(f"“{word['printed']()}’{word['printed']()}” –" for _ in range(30)) for _ in range(200)]
+    rows = [(i, t, "typed") for i, t in enumerate(plain)] + [(i, t, "printed") for i, t in enumerate(curly)]
+    schema = "doc_id long, text string, lang string"
+    model = language.train_languages(spark.createDataFrame(rows, schema))
+    swapped = [(0, "“" + plain[0].replace("'", "’").replace(" ", "” – “") + "”", None), (1, curly[0].translate({0x201C: None, 0x201D: None, 0x2013: "-", 0x2019: "'"}), None)]
+    found = language.identify_languages(spark.createDataFrame(swapped, schema), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["typed", "printed"] and all(r.score > 0.9 for r in found)
+
+
+def test_spelling_keeps_letters_only():
+    words = language.spelling(pa.array(["“l’eau”,", "don't", "12:30", "", "a–b", "дом."]))
+    assert words.to_pylist() == ["l'eau", "don't", "", "", "a'b", "дом"]
+    assert [language.SCRIPTS[k] for k in language.word_scripts(words)] == ["latin"] * 5 + ["cyrillic"]
