@@ -28,6 +28,8 @@ SWITCH_PENALTY = 12.0
 #: A word fits a language whose training words make its letter sequences likelier than chance by this much each, as a logarithm.
 FIT_MARGIN = 1.5
 UNDETERMINED = "und"
+#: What most often stands before or after a word; trimming it first leaves few words to search for other marks.
+COMMON_MARKS = ".,;:!?\"'()0123456789"
 #: First code points of runs of scripts; letters of a run share the name before the next start.
 SCRIPT_STARTS = {
     0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "armenian", 0x0590: "hebrew", 0x0600: "arabic",
@@ -55,8 +57,10 @@ def spelling(words: pa.Array) -> pa.Array:
     Quotes, dashes and digits are written the same way in every language, or differ by typesetting
     only, so they say nothing.  A word without letters becomes empty.
     """
-    inner = pc.replace_substring_regex(words, r"^[^\p{L}\p{M}]+|[^\p{L}\p{M}]+$", "")
-    return pc.replace_substring_regex(inner, r"[^\p{L}\p{M}]+", "'")
+    words = pc.utf8_trim(words, COMMON_MARKS)
+    marked = pc.invert(pc.utf8_is_alpha(words))
+    inner = pc.replace_substring_regex(words.filter(marked), r"^[^\p{L}\p{M}]+|[^\p{L}\p{M}]+$", "")
+    return pc.replace_with_mask(words, marked, pc.replace_substring_regex(inner, r"[^\p{L}\p{M}]+", "'"))
 
 
 def word_scripts(words: pa.Array) -> np.ndarray:
