@@ -8,9 +8,10 @@ so a batch replayed after a failure rewrites the same data instead of
 adding it twice.
 
 The reports are kept correct when late events arrive: a batch recomputes
-the facts of the orders it touches from the whole stored log and replaces
-those orders' rows in a per-order (or per-pair) table.  Both reports
-are kept as additive tables that move by the difference between the
+the facts of the orders it touches from all their stored events and replaces
+those orders' rows in a per-order (or per-pair) table.  Log and table are
+split into parts by a hash of the order id, and a batch reads only the parts
+that hold its orders.  Both reports are kept as additive tables that move by the difference between the
 touched rows' new and old values, so a batch aggregates only what it
 touched.
 """
@@ -32,6 +33,8 @@ from orderpulse.plans.reports import SUM_COLUMNS, delivery_group_sums, delivery_
 from orderpulse.sources.feed import parse_feed_lines
 from orderpulse.sources.tables import EVENT_COLUMNS, partition_values, read_version, table_path, table_versions
 
+#: Parts that order ids are dealt to in the stored log and the per-order tables.
+ORDER_PARTS = 32
 
 
 def run_to_end(query_builder, checkpoint: str) -> None:
@@ -92,6 +95,13 @@ class _IncrementalTable:
         return read_version(self.spark, self.path)
 
 
+def write_by_order(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a batch's rows under its id, split into parts by a hash of the order id."""
+    part = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_PARTS)).cast("int")
+    placed = rows.withColumns({"batch_id": F.lit(batch_id), "order_part": part}).hint("rebalance", "order_part")
+    placed.write.mode("overwrite").partitionBy("batch_id", "order_part").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 class _DeltaTable:
     """Rows recomputed per order, stored under the batch that recomputed them.
 
@@ -106,18 +116,16 @@ class _DeltaTable:
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.path)
+        write_by_order(df, batch_id, self.path)
 
-    def rows_before(self, batch_id: int, orders: DataFrame) -> DataFrame | None:
-        """Current rows of ``orders`` as of the end of the previous batch (None before any write)."""
+    def rows_before(self, batch_id: int, orders: DataFrame, parts: list[int]) -> DataFrame | None:
+        """Current rows of ``orders``, which ``parts`` hold, as of the end of the previous batch (None before any write)."""
         if not any(int(v) < batch_id for v in partition_values(self.spark, self.path, "batch_id")):
             return None
-        rows = self.spark.read.parquet(self.path).filter(F.col("batch_id") < batch_id)
+        rows = self.spark.read.parquet(self.path).filter((F.col("batch_id") < batch_id) & F.col("order_part").isin(parts))
         rows = rows.join(orders, "order_id", "left_semi")
         newest = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, ["order_id", "batch_id"], "left_semi").drop("batch_id")
+        return rows.join(newest, ["order_id", "batch_id"], "left_semi").drop("batch_id", "order_part")
 
 
 class _KeyedSums:
@@ -170,17 +178,16 @@ class _KeyedSums:
         return self._latest(rows).filter(F.col(self.count_column) > 0)
 
 
-def _append_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store a batch of events under its batch id and return the whole stored log."""
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-
+def append_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Store a batch of events under its id.
 
-def _touched_orders(batch: DataFrame) -> DataFrame:
-    return batch.select("order_id").distinct()
+    Returns all stored events of the batch's orders, those orders, and the parts that hold them.
+    """
+    write_by_order(batch, batch_id, path)
+    parts = [int(part) for part in partition_values(spark, f"{path}/batch_id={batch_id}", "order_part")]
+    log = spark.read.parquet(path).filter((F.col("batch_id") <= batch_id) & F.col("order_part").isin(parts))
+    touched = log.filter(F.col("batch_id") == batch_id).select("order_id").distinct()
+    return log.join(touched, "order_id", "left_semi").drop("batch_id", "order_part"), touched, parts
 
 
 def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
@@ -200,11 +207,9 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*EVENT_COLUMNS)
-        log = _append_events(spark, batch, batch_id, log_path)
-        touched = _touched_orders(batch)
-        recomputed = order_facts(log.join(touched, "order_id", "left_semi"), with_status_counts=True).persist()
-        stale = facts_table.rows_before(batch_id, touched)
+        log, touched, parts = append_events(spark, batch.select(*EVENT_COLUMNS), batch_id, log_path)
+        recomputed = order_facts(log, with_status_counts=True).persist()
+        stale = facts_table.rows_before(batch_id, touched, parts)
         stale = recomputed.limit(0) if stale is None else stale
         # Both tables are read only as written by earlier batches, so a
         # replayed batch rewrites the same rows.
@@ -230,7 +235,7 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
     """
     log_path = table_path(spark, "stream_requestor_log", root)
     pairs_table = _DeltaTable(spark, table_path(spark, "stream_requestor_pairs", root))
-    parts = [
+    sum_tables = [
         (
             _KeyedSums(
                 spark,
@@ -260,21 +265,19 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
     ]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*EVENT_COLUMNS)
-        log = _append_events(spark, batch, batch_id, log_path)
-        touched = _touched_orders(batch)
-        recomputed = requestor_orders(log.join(touched, "order_id", "left_semi")).persist()
-        stale = pairs_table.rows_before(batch_id, touched)
+        log, touched, parts = append_events(spark, batch.select(*EVENT_COLUMNS), batch_id, log_path)
+        recomputed = requestor_orders(log).persist()
+        stale = pairs_table.rows_before(batch_id, touched, parts)
         stale = recomputed.limit(0) if stale is None else stale
         # Every table is read only as written by earlier batches, so a
         # replayed batch rewrites the same rows.
-        for table, build in parts:
+        for table, build in sum_tables:
             table.move(build(recomputed), build(stale), batch_id)
         pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
-    return requestor_statistics_from_parts(*[table.current() for table, _ in parts])
+    return requestor_statistics_from_parts(*[table.current() for table, _ in sum_tables])
 
 
 def status_counts_hourly(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
