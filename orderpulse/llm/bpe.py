@@ -6,7 +6,8 @@ compatible when merging by rank would never join them across their border.  Stor
 token of each prefix gives the encoding by walking back from the end, lets text be appended
 without looking at earlier bytes again, and lets an edit keep every prefix before it.
 
-Short pieces are encoded many at once, byte by byte in step; long pieces one at a time.
+Pieces are encoded many at once, byte by byte in step.  Long ones are cut into blocks for that, which
+start a little early to pick up the tokens that the block before them ends with.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ PIECE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANKS}\p{{L}}\p{{
 #: Stretches whose pieces don't depend on their neighbours: a word with the space before it, or other blanks.
 STRETCH = re.compile(rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
 IN_STEP_BYTES = 48
+BLOCK_BYTES = 256
+#: Fewer blocks than this are encoded one after the other, which is then faster.
+LEAST_BLOCKS = 32
+#: Prefixes whose tokens are held at a time while blocks are encoded in step.
+PREFIXES_AT_ONCE = 4_000_000
 SLICE_BYTES = 8_000_000
 NEVER = 1 << 40
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -181,11 +187,15 @@ def _hashes(tokens: list[bytes]) -> np.ndarray:
 
 
 class Prefixes:
-    """The last token of every prefix of one piece, for appending and editing."""
+    """The last token of every prefix of one piece, for appending and editing.
 
-    def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", []
-        self.append(data)
+    ``last`` has those of ``data`` if they are known already.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: bytes = b"", last: list[int] | None = None):
+        self.vocabulary, self.data, self.last = vocabulary, b"" if last is None else data, last or []
+        if last is None:
+            self.append(data)
 
     def append(self, data: bytes) -> None:
         """Extend the piece; earlier prefixes stay as they are."""
@@ -215,14 +225,12 @@ class Prefixes:
         return result[::-1]
 
 
-def _encode_in_step(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of many short pieces, and how many each has."""
-    sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    size = sizes[order]
+def _last_tokens(data: np.ndarray, starts: np.ndarray, size: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The last token of every prefix of some stretches of ``data``, and for whole stretches, their own token or -1.
+
+    Stretches come with the longest first; row ``n`` of the result has the prefixes of ``n`` bytes.
+    """
     longest = int(size[0]) if len(size) else 0
-    data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
-    starts = (np.cumsum(sizes) - sizes)[order]
     hashes = np.zeros((longest + 1, len(size)), np.uint64)
     last = np.zeros((longest + 1, len(size)), np.int64)
     power = np.ones(longest + 1, np.uint64)
@@ -242,7 +250,16 @@ def _encode_in_step(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.nda
             open_ = open_[~fits]
             if not len(open_):
                 break
-    whole = v.by_hash.get(hashes[size, np.arange(len(size))])
+    return last, v.by_hash.get(hashes[size, np.arange(len(size))])
+
+
+def _encode_in_step(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of many short pieces, and how many each has."""
+    sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    size = sizes[order]
+    data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+    last, whole = _last_tokens(data, (np.cumsum(sizes) - sizes)[order], size, v)
     last[size[whole >= 0], np.flatnonzero(whole >= 0)] = whole[whole >= 0]
     end, live = size.copy(), np.flatnonzero(size > 0)
     found = []
@@ -263,6 +280,43 @@ def _encode_in_step(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.nda
     return tokens, result
 
 
+def _encode_long(pieces: list[bytes], v: Vocabulary) -> list[list[int]]:
+    """Tokens of long pieces.
+
+    A block starts early, as if the piece began there.  If it then has the same last tokens as the block
+    before it, over as many bytes as the longest token has, all its later ones are right too.  Pieces with
+    blocks that don't agree, such as one letter repeated, are encoded from start to end.
+    """
+    reach = v.lengths[-1]
+    block = max(BLOCK_BYTES, reach)
+    sizes = np.array([len(piece) for piece in pieces], np.int64)
+    blocks = -(-sizes // block)
+    if blocks.sum() < LEAST_BLOCKS:
+        return [Prefixes(v, piece).tokens() for piece in pieces]
+    data, firsts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
+    piece, nth = np.repeat(np.arange(len(pieces)), blocks), _ragged(np.zeros(len(pieces), np.int64), blocks)
+    own, stop = firsts[piece] + nth * block, firsts[piece] + np.minimum((nth + 1) * block, sizes[piece])
+    start = np.where(nth > 0, own - 2 * reach, own)
+    last, before = np.zeros(len(data), np.int64), np.zeros((len(piece), reach), np.int64)
+    order = np.argsort(start - stop, kind="stable")
+    while len(order):
+        count = max(1, PREFIXES_AT_ONCE // int((stop - start)[order[0]]))
+        now, order = order[:count], order[count:]
+        found, _ = _last_tokens(data, start[now], (stop - start)[now], v)
+        at, column = _ragged(own[now], (stop - own)[now]), np.repeat(np.arange(len(now)), (stop - own)[now])
+        last[at] = found[at - start[now][column] + 1, column]
+        later = np.flatnonzero(nth[now] > 0)
+        before[now[later]] = found[reach + 1 : 2 * reach + 1, later].T
+    later = np.flatnonzero(nth > 0)
+    differ = (last[own[later, None] + np.arange(-reach, 0)] != before[later]).any(axis=1)
+    restart = set(piece[later[differ]].tolist())
+    result = []
+    for i, (text, first) in enumerate(zip(pieces, firsts)):
+        known = None if i in restart else last[first : first + len(text)].tolist()
+        result.append(Prefixes(v, text, known).tokens())
+    return result
+
+
 def _encode_pieces(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of distinct pieces, and how many each has."""
     pieces = pieces.cast(pa.large_binary())
@@ -270,7 +324,7 @@ def _encode_pieces(pieces: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndar
     tokens, counts = _encode_in_step(pieces.filter(pa.array(short)), v)
     if short.all():
         return tokens, counts
-    longer = [Prefixes(v, piece).tokens() for piece in pieces.filter(pa.array(~short)).to_pylist()]
+    longer = _encode_long(pieces.filter(pa.array(~short)).to_pylist(), v)
     total = np.zeros(len(pieces), np.int64)
     total[short], total[~short] = counts, [len(x) for x in longer]
     result, starts = np.zeros(int(total.sum()), np.int64), np.cumsum(total) - total

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -47,3 +48,14 @@ def test_appending_and_replacing_give_the_encoding_of_the_whole(vocabulary, libr
     assert piece.tokens() == library.encode_ordinary("internationalisation")
     piece.replace(5, 13, b"personal")
     assert piece.tokens() == library.encode_ordinary("interpersonalisation")
+
+
+def test_long_pieces_are_encoded_in_blocks_like_the_library(vocabulary, library, monkeypatch):
+    """Made-up texts without spaces: Chinese, Thai and Latin letters, and one letter repeated."""
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 300)
+    draw = random.Random(3)
+    letters = {"han": [chr(0x4E00 + i) for i in range(3000)], "thai": [chr(0x0E01 + i) for i in range(46)], "latin": list("etaoinshrdlu")}
+    texts = ["".join(draw.choices(some, k=size)) for some in letters.values() for size in (40, 700, 9000)] + ["a" * 5000, "的" * 3000]
+    tokens, counts = bpe.encode(texts, vocabulary)
+    expected = [library.encode_ordinary(text) for text in texts]
+    assert counts.tolist() == [len(x) for x in expected] and tokens.tolist() == [t for x in expected for t in x]
