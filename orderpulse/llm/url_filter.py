@@ -6,7 +6,9 @@ from the root: a position that holds many different segments is a variable and b
 wildcard, so ``/item/17`` and ``/item/98`` share the template ``/item/*``.  Sibling branches are
 merged when what lies below them looks statistically the same, labelled or not.  A template is
 rejected when the smoothed share of blocked URLs in its merged branch is high; one whose own
-labels differ clearly from the branch's is judged by its own.
+labels differ clearly from the branch's is judged by its own.  A template without labels is only
+judged by its branch if at least two templates there have some, since a single rule for one section
+of a site says little about the others.
 
 Everything here is a column expression, a grouping or a join.
 """
@@ -25,6 +27,8 @@ PRIOR_URLS = 4.0
 REJECT_SHARE = 0.8
 #: Standard errors between two blocked shares that are still taken as equal.
 SAME_WITHIN = 2.0
+#: Labelled templates that a merged branch needs to speak for one without labels.
+LEAST_WITNESSES = 2
 #: Hoeffding's bound, at 5%, on the difference of two shares is this times the sum of 1 / sqrt(URLs).
 SHAPE_BOUND = 1.36
 
@@ -125,10 +129,13 @@ def rejected_templates(templates: DataFrame, branch: str = "template") -> DataFr
 
     Takes ``host, template, labelled, blocked`` rows and the column that merged templates share.
     A template without labels, or one that differs from its branch by less than ``SAME_WITHIN``
-    standard errors, uses the counts of the whole branch.
+    standard errors, uses the counts of the whole branch; one without labels is never rejected if fewer
+    than ``LEAST_WITNESSES`` templates of its branch have labels.
     """
     counts = templates.groupBy("host", "template", F.col(branch).alias("_branch")).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    family = counts.groupBy("host", "_branch").agg(F.sum("n").alias("_n"), F.sum("k").alias("_k")).where("_n > 0")
+    family = counts.groupBy("host", "_branch").agg(
+        F.sum("n").alias("_n"), F.sum("k").alias("_k"), F.count_if(F.col("n") > 0).alias("_witnesses")
+    ).where("_n > 0")
     overall = counts.agg(F.try_divide(F.sum("k"), F.sum("n")).alias("_share"))
     joined = counts.join(family, ["host", "_branch"]).join(F.broadcast(overall))
     pooled = F.col("_k") / F.col("_n")
@@ -136,7 +143,8 @@ def rejected_templates(templates: DataFrame, branch: str = "template") -> DataFr
     same = (F.col("n") == 0) | (F.abs(F.col("k") / F.greatest("n", F.lit(1)) - pooled) <= SAME_WITHIN * error)
     n, k = F.when(same, F.col("_n")).otherwise(F.col("n")), F.when(same, F.col("_k")).otherwise(F.col("k"))
     smoothed = (k + PRIOR_URLS * F.col("_share")) / (n + PRIOR_URLS)
-    return joined.where(smoothed >= REJECT_SHARE).select("host", "template")
+    heard = (F.col("n") > 0) | (F.col("_witnesses") >= LEAST_WITNESSES)
+    return joined.where(heard & (smoothed >= REJECT_SHARE)).select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id") -> DataFrame:

@@ -61,13 +61,16 @@ def test_templates_with_blocked_pages_are_rejected(spark):
 
 
 def test_unlabelled_branches_join_siblings_of_the_same_shape(spark):
-    """Made-up sites: only ``/de`` has a rule; ``/about`` is built differently."""
-    paths = [f"/{lang}/{k}" for lang in ("de", "en") for k in range(30)] + [f"/about/team/{k}/photo" for k in range(30)]
-    urls = [f"http://{host}.example{path}" for host in ("bad", "good", "other") for path in paths]
+    """Made-up sites: ``/de`` and ``/fr`` have rules, on one site only ``/de``; ``/about`` is built differently."""
+    paths = [f"/{lang}/{k}" for lang in ("de", "fr", "en") for k in range(30)] + [f"/about/team/{k}/photo" for k in range(30)]
+    urls = [f"http://{host}.example{path}" for host in ("bad", "good", "single") for path in paths]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = url_filter.judge_urls(pages, [("bad.example/de/", "block"), ("good.example/de/", "allow")]).where("verdict = 'block'").collect()
-    assert {(r.host, r.path.split("/")[1], r.rule) for r in found} == {("bad.example", "de", "bad.example/de/"), ("bad.example", "en", None)}
-    assert len(found) == 60
+    rules = [("bad.example/de/", "block"), ("bad.example/fr/", "block"), ("good.example/de/", "allow"), ("single.example/de/", "block")]
+    found = url_filter.judge_urls(pages, rules).where("verdict = 'block'").collect()
+    assert {(r.host, r.path.split("/")[1], r.rule) for r in found} == {
+        ("bad.example", "de", "bad.example/de/"), ("bad.example", "fr", "bad.example/fr/"), ("bad.example", "en", None), ("single.example", "de", "single.example/de/")
+    }
+    assert len(found) == 120
 
 
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, monkeypatch):
