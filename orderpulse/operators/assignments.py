@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.expressions import ACCEPTED, CANCELLED, DELIVERED, DROPPED, PENDING, RETURNED, has_partner, is_status, whole_minutes
+from orderpulse.functions.expressions import ACCEPTED, CANCELLED, DELIVERED, DROPPED, PENDING, RETURNED, has_partner, is_status, rounded_percentage, whole_minutes
 from orderpulse.operators.sequences import running_total
 
 
@@ -47,6 +47,21 @@ def assignment_rounds(events: DataFrame) -> DataFrame:
     )
 
 
+def partner_response_times(events: DataFrame) -> DataFrame:
+    """How fast each partner answers requests, and how often it gives the order back, per month.
+
+    Counts the :func:`assignment_rounds` that the partner answered, in the month of the request.
+    Columns: ``partner_id, request_year, request_month, rounds_answered``, the nearest-rank median
+    ``median_minutes_to_accept``, and ``dropped_percentage``.
+    """
+    answered = assignment_rounds(events).where("partner_id != ''")
+    return answered.groupBy("partner_id", F.year("pending_ts").alias("request_year"), F.month("pending_ts").alias("request_month")).agg(
+        F.count(F.lit(1)).alias("rounds_answered"),
+        F.expr("percentile_disc(0.5) within group (order by minutes_to_accept)").cast("long").alias("median_minutes_to_accept"),
+        rounded_percentage(F.count_if("dropped"), F.count(F.lit(1))).alias("dropped_percentage"),
+    )
+
+
 def holding_intervals(events: DataFrame) -> DataFrame:
     """``order_id, partner_id, start_ts, end_ts``: when a partner held an order.
 

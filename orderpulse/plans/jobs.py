@@ -358,6 +358,11 @@ def assignment_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return assignments.assignment_rounds(_events(spark, folder))
 
 
+def partner_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast partners answer requests, and how often they give orders back, per month."""
+    return assignments.partner_response_times(_events(spark, folder))
+
+
 def partner_concurrent_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The most orders each partner held at once, per hour."""
     return assignments.partner_concurrent_orders(_events(spark, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -48,9 +49,9 @@ def _same(got, expected):
     assert [pair for pair in zip(got, expected) if pair[0] != pair[1]][:3] == []
 
 
-def test_assignment_rounds(events):
-    frame, by_order = events
-    expected = []
+def _rounds(by_order):
+    """Every request's order, number, time, acceptance, partner, minutes and whether it was given back."""
+    found = []
     for order, rows in by_order.items():
         starts = sorted({r.event_ts for r in rows if r.status == "PendingAssignment"})
         for nth, (start, end) in enumerate(zip(starts, [*starts[1:], dt.datetime.max]), 1):
@@ -58,8 +59,27 @@ def test_assignment_rounds(events):
             accepted = min((r.event_ts for r in own if r.status == "Accepted"), default=None)
             partner = min((r.partner_id for r in own if r.status == "Accepted" and r.event_ts == accepted and r.partner_id), default="")
             dropped = accepted is not None and any(r.status == "Dropped" and r.event_ts >= accepted for r in own)
-            expected.append((order, nth, start, accepted, partner, minutes(start, accepted), dropped))
-    _same(assignments.assignment_rounds(frame), expected)
+            found.append((order, nth, start, accepted, partner, minutes(start, accepted), dropped))
+    return found
+
+
+def test_assignment_rounds(events):
+    frame, by_order = events
+    _same(assignments.assignment_rounds(frame), _rounds(by_order))
+
+
+def test_partner_response_times(events):
+    frame, by_order = events
+    groups = defaultdict(list)
+    for _, _, start, _, partner, wait, dropped in _rounds(by_order):
+        if partner:
+            groups[partner, start.year, start.month].append((wait, dropped))
+    expected = []
+    for key, answers in groups.items():
+        waits, given_back = sorted(wait for wait, _ in answers), sum(dropped for _, dropped in answers)
+        share = (Decimal(100 * given_back) / len(answers)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        expected.append((*key, len(answers), waits[(len(waits) - 1) // 2], share))
+    _same(assignments.partner_response_times(frame), expected)
 
 
 def test_partner_concurrent_orders(events):
