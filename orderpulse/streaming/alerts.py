@@ -1,72 +1,60 @@
 """Live alerts for placed orders that nobody answered in time.
 
-Every order keeps a small state between batches: its earliest placement, its PIN and the times of
-its other events that can still matter.  A late event can move the placement to an earlier time and
-turn an event before it into the answer, so earlier times are kept; of the times from the placement
-on, the first one suffices.  The result therefore does not depend on the order of arrival.
-
-An order is late when its answer is missing or came after the deadline.  Each batch stores the
-orders whose alert is new, changed or withdrawn, and the latest event time seen.  Only alerts whose
-deadline has passed by that time are shown.
+Each batch stores, for every order it touches, the earliest placement, the PIN and the times of the
+other events that it brings.  These add up over batches in any order, so a batch judges its orders
+anew from all that is stored about them, and a late event can add, change or withdraw an alert.
+
+An order is late when its answer is missing or came after the deadline.  Only alerts whose deadline
+has passed by the latest event time seen are shown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderpulse.functions.expressions import PENDING, is_status
-from orderpulse.sources.tables import table_path
-from orderpulse.streaming.reports import run_to_end, write_batch_partition
-
-MICROS = 1_000_000
-_CHANGE = "order_id string, pin_code string, pending long, answered long, late boolean, changed boolean, latest long"
-_STATE = "pin_code string, pending long, others array<long>, late boolean"
-
+from orderpulse.sources.tables import partition_values, table_path
+from orderpulse.streaming.reports import run_to_end, write_by_order
 
-def _micros(ts: str) -> Column:
-    """Microseconds since 1970 of a time without a zone."""
-    return F.expr(f"({ts} - timestamp_ntz'1970-01-01 00:00:00') div interval '0.000001' second")
+_TIMES = "order_id string, pin_code string, pending_ts timestamp_ntz, others array<timestamp_ntz>, latest timestamp_ntz, batch_id int, order_part int"
+_ALERTS = "order_id string, pin_code string, pending_ts timestamp_ntz, answered_ts timestamp_ntz, late boolean, batch_id int, order_part int"
 
 
-def _time(micros: str) -> Column:
-    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast({micros} as decimal(20, 0)) / {MICROS})")
+def _deadline(max_wait_minutes: int) -> Column:
+    return F.col("pending_ts") + F.make_dt_interval(mins=F.lit(max_wait_minutes))
 
 
-def track_answers(max_wait: int):
-    """The update of one order's state with its new events; ``max_wait`` is in microseconds."""
+def _order_times(events: DataFrame) -> DataFrame:
+    """What a batch says about each of its orders."""
+    placing = F.coalesce(is_status(PENDING), F.lit(False))
+    return events.groupBy("order_id").agg(
+        F.min("pin_code").alias("pin_code"),
+        F.min(F.when(placing, F.col("event_ts"))).alias("pending_ts"),
+        F.collect_set(F.when(~placing, F.col("event_ts"))).alias("others"),
+        F.max("event_ts").alias("latest"),
+    )
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pin, pending, others, was_late = state.get if state.exists else (None, None, [], False)
-        others, latest = set(others), None
-        for rows in parts:
-            times, placing = rows["at"], rows["placing"]
-            pending = min([pending, *times[placing]] if pending is not None else times[placing], default=None)
-            others.update(times[~placing].tolist())
-            pin = min([p for p in (pin, *rows["pin_code"].dropna().unique()) if p is not None], default=None)
-            latest = max(times.max(), latest or times.max())
-        answered = min((t for t in others if pending is not None and t >= pending), default=None)
-        if answered is not None:
-            others = {t for t in others if t <= answered}
-        late = pending is not None and (answered is None or answered > pending + max_wait)
-        state.update((pin, None if pending is None else int(pending), sorted(others), late))
-        row = {"order_id": key[0], "pin_code": pin, "pending": pending, "answered": answered, "late": late, "changed": late or was_late, "latest": latest}
-        yield pd.DataFrame([row]).astype({"pending": "Int64", "answered": "Int64", "latest": "Int64"})
 
-    return update
+def _judged(times: DataFrame, max_wait_minutes: int) -> DataFrame:
+    """Each order's placement, its answer and whether that is late, from the rows of all batches."""
+    orders = times.groupBy("order_id").agg(
+        F.min("pin_code").alias("pin_code"),
+        F.min("pending_ts").alias("pending_ts"),
+        F.flatten(F.collect_list("others")).alias("others"),
+    )
+    answered = F.array_min(F.filter("others", lambda ts: ts >= F.col("pending_ts")))
+    late = F.col("pending_ts").isNotNull() & (F.col("answered_ts").isNull() | (F.col("answered_ts") > _deadline(max_wait_minutes)))
+    return orders.withColumn("answered_ts", answered).drop("others").withColumn("late", late)
 
 
 def current_alerts(spark: SparkSession, root: str, max_wait_minutes: int = 15) -> DataFrame:
     """``order_id, pin_code, pending_ts, answered_ts`` of the orders that are late by the stored state."""
-    changes = spark.read.parquet(table_path(spark, "unanswered_orders", root))
-    latest = changes.groupBy("order_id").agg(F.max_by(F.struct("pin_code", "pending", "answered", "late"), "batch_id").alias("now")).select("order_id", "now.*")
-    clock = spark.read.parquet(table_path(spark, "unanswered_orders_clock", root)).agg(F.max("latest")).first()[0]
-    due = latest.where("late").where(F.col("pending") + max_wait_minutes * 60 * MICROS <= F.lit(clock))
-    return due.select("order_id", "pin_code", _time("pending").alias("pending_ts"), _time("answered").alias("answered_ts"))
+    judged = spark.read.schema(_ALERTS).parquet(table_path(spark, "order_alerts", root))
+    latest = judged.groupBy("order_id").agg(F.max_by(F.struct("pin_code", "pending_ts", "answered_ts", "late"), "batch_id").alias("now")).select("order_id", "now.*")
+    clock = spark.read.schema(_TIMES).parquet(table_path(spark, "order_times", root)).agg(F.max("latest").alias("clock"))
+    due = latest.where("late").join(F.broadcast(clock), _deadline(max_wait_minutes) <= F.col("clock"))
+    return due.select("order_id", "pin_code", "pending_ts", "answered_ts")
 
 
 def unanswered_orders(spark: SparkSession, events: DataFrame, root: str, max_wait_minutes: int = 15) -> DataFrame:
@@ -76,17 +64,15 @@ def unanswered_orders(spark: SparkSession, events: DataFrame, root: str, max_wai
     in time up to and including the deadline.  After a stop, the next call goes on from the saved
     state.  A batch that is run again writes the same rows again.
     """
-    alerts_path, clock_path = table_path(spark, "unanswered_orders", root), table_path(spark, "unanswered_orders_clock", root)
-    seen = events.select("order_id", "pin_code", _micros("event_ts").alias("at"), is_status(PENDING).alias("placing"))
-    tracked = seen.groupBy("order_id").applyInPandasWithState(
-        track_answers(max_wait_minutes * 60 * MICROS), _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    times_path, alerts_path = table_path(spark, "order_times", root), table_path(spark, "order_alerts", root)
 
-    def per_batch(orders: DataFrame, batch_id: int) -> None:
-        orders = orders.withColumn("batch_id", F.lit(batch_id)).persist()
-        write_batch_partition(orders.where("changed").drop("changed", "latest"), alerts_path, "batch_id")
-        write_batch_partition(orders.groupBy("batch_id").agg(F.max("latest").alias("latest")), clock_path, "batch_id")
-        orders.unpersist()
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_by_order(_order_times(batch), batch_id, times_path)
+        parts = [int(part) for part in partition_values(spark, f"{times_path}/batch_id={batch_id}", "order_part")]
+        times = spark.read.schema(_TIMES).parquet(times_path).where((F.col("batch_id") <= batch_id) & F.col("order_part").isin(parts))
+        touched = times.where(F.col("batch_id") == batch_id).select(F.col("order_id").alias("_touched"))
+        known = times.join(touched, F.col("order_id").eqNullSafe(F.col("_touched")), "left_semi")
+        write_by_order(_judged(known, max_wait_minutes), batch_id, alerts_path)
 
-    run_to_end(tracked.writeStream.outputMode("update").foreachBatch(per_batch), table_path(spark, "_progress/unanswered_orders", root))
+    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/order_alerts", root))
     return current_alerts(spark, root, max_wait_minutes)

@@ -61,3 +61,13 @@ def test_alerts_go_on_after_a_stop_and_are_withdrawn(spark, tmp_path):
     final = {tuple(r) for r in alerts.unanswered_orders(spark, stream, root).collect()}
     assert final == _expected(events)
     assert {r[0] for r in final} == {"B", "D", "F"}
+
+
+def test_a_batch_is_judged_without_python_for_each_order(spark):
+    """Made-up events; one without a status and one without an order count like any other."""
+    at = lambda minute: dt.datetime(2024, 5, 1, 10, minute)
+    rows = [("A", "PendingAssignment", at(0)), ("A", None, at(20)), (None, "PendingAssignment", at(5))]
+    events = spark.createDataFrame([("U", order, None, "1", status, ts, ts) for order, status, ts in rows], SCHEMA)
+    judged = alerts._judged(alerts._order_times(events), 15)
+    assert {tuple(r) for r in judged.collect()} == {("A", "1", at(0), at(20), True), (None, "1", at(5), None, True)}
+    assert "Pandas" not in judged._jdf.queryExecution().toString()
