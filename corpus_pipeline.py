@@ -41,14 +41,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those where most words fit no known language.
+    """Identify each document's language; drop those without any and those where most words fit no known language.
 
     A document may mix any number of known languages.  Languages are learned from the documents that name theirs; if none does, nothing is dropped.
     """
     model = language.train_languages(docs)
     if not model.languages:
         return docs
-    return docs.where(language.share_of_known_words(spark, model, F.col("text")) >= MIN_KNOWN_WORDS)
+    found = language.language_of(spark, model, F.col("text"))
+    return docs.where((found["lang_pred"] != language.UNDETERMINED) & (found["known"] >= MIN_KNOWN_WORDS))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderpulse.llm import language
 
 
 def test_documents_in_several_known_languages_stay_and_unknown_ones_go(spark):
@@ -24,6 +25,18 @@ def test_documents_in_several_known_languages_stay_and_unknown_ones_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(30), 100]
 
 
+def test_the_language_of_a_text_is_the_identified_one(spark):
+    """Made-up words of two languages; the stage and the table of languages agree on every text."""
+    rows = [(i, " ".join([word] * (20 + i)), lang) for i, (word, lang) in enumerate([("abcab", "aa"), ("efghe", "bb")] * 5)]
+    rows += [(20, "abcab " * 30 + "efghe " * 60, None), (21, "12 34", None), (22, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_languages(docs)
+    found = docs.select("doc_id", language.language_of(spark, model, F.col("text")).alias("f")).select("doc_id", "f.lang_pred", "f.score", "f.known")
+    table = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, model).collect()}
+    assert {r.doc_id: (r.lang_pred, r.score) for r in found.collect()} == table
+    assert table[20][0] == "bb" and {r.doc_id for r in found.where("known = 1").collect()} == {*range(10), 20}
+
+
 def test_stages_drop_the_right_documents_when_scans_are_split_differently(spark, tmp_path):
     """The given documents are dealt to tasks in another way each time they are read."""
     draw = random.Random(8)
