@@ -23,7 +23,9 @@ def _error(pairs) -> float:
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def events(spark, request):
-    return read_order_events(spark, data_dir(request.param)).cache()
+    rows = read_order_events(spark, data_dir(request.param)).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_delivery_time_forecast(events):
