@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.sources.tables import EVENT_COLUMNS, claim_version, conform_events, read_version, table_path, table_versions, write_staged
@@ -23,29 +23,44 @@ from orderpulse.sources.tables import EVENT_COLUMNS, claim_version, conform_even
 #: Source name of events that were in the log before any feed file.
 FIRST_LOG = "order_events"
 
+#: Rows that one task brings together, about.
+ROWS_PER_RANGE = 500_000
+
 
 def as_source(events: DataFrame, source: Column) -> DataFrame:
-    """Events as rows for the log, brought by ``source``; ``loaded_at`` is null where they have none."""
+    """Events as rows for the log, each brought once by ``source``; ``loaded_at`` is null where they have none."""
     loaded = F.col("loaded_at") if "loaded_at" in events.columns else F.lit(None).cast("timestamp_ntz")
-    named = events.withColumn("_loaded", loaded).withColumn("_source", source)
-    return conform_events(named, "_loaded", "_source").withColumnsRenamed({"_loaded": "loaded_at", "_source": "source"}).withColumn("n", F.lit(1).cast("long"))
+    named = events.withColumn("_loaded", loaded).withColumn("_copies", F.create_map(source, F.lit(1).cast("long")))
+    return conform_events(named, "_loaded", "_copies").withColumnsRenamed({"_loaded": "loaded_at", "_copies": "copies"})
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_month", F.year("event_ts") * 100 + F.month("event_ts"))
 
 
+def _added_up(copies: Column) -> Column:
+    """One map of sources from an array of them, with the numbers of the same source added up."""
+    none = F.expr("cast(map() as map<string, bigint>)")
+    total = F.aggregate(copies, none, lambda a, b: F.map_zip_with(a, b, lambda _, m, n: F.coalesce(m, F.lit(0)) + F.coalesce(n, F.lit(0))))
+    return F.when(F.size(copies) == 1, F.get(copies, F.lit(0))).otherwise(total)
+
+
 def _gather(rows: DataFrame) -> DataFrame:
-    """One row per distinct event from rows with ``source, n``; a null source counts as none.
+    """One row per distinct event from rows with ``copies``; ``held`` says if any of them was.
 
-    Repeats are added up before the first shuffle.  The second one places the rows for writing, by
-    order and day, and the last grouping needs none of its own.
+    Rows are dealt by month, order and time in ranges of like size, as many as the rows need.  So a
+    task holds a bounded number of rows, writes files of one or two months, and sorts its rows once:
+    the order that brings equal events together is also the order in which they are stored.
     """
-    keys = [*EVENT_COLUMNS, "event_month", "_day"]
-    counted = _with_month(rows).withColumn("_day", F.to_date("event_ts")).groupBy(*keys, "source").agg(F.sum("n").alias("n"), F.min("loaded_at").alias("loaded_at"))
-    entries = F.filter(F.collect_list(F.struct("source", "n")), lambda entry: entry.source.isNotNull())
-    placed = counted.repartition("order_id", "event_month", "_day").groupBy(*keys)
-    return placed.agg(F.min("loaded_at").alias("loaded_at"), F.map_from_entries(entries).alias("copies")).drop("_day")
+    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_RANGE))
+    place = ["event_month", "order_id", "event_ts"]
+    dealt = _with_month(rows).repartitionByRange(ranges, *place)
+    event = Window.partitionBy(*place, *[c for c in EVENT_COLUMNS if c not in place]).orderBy("loaded_at")
+    equal = event.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = {"_row": F.row_number().over(event), "_all": F.collect_list("copies").over(equal), "_first": F.min("loaded_at").over(equal), "_held": F.max("held").over(equal)}
+    return dealt.withColumns(gathered).where("_row = 1").select(
+        *EVENT_COLUMNS, F.col("_first").alias("loaded_at"), _added_up(F.col("_all")).alias("copies"), "event_month", F.col("_held").alias("held")
+    )
 
 
 def _write(rows: DataFrame, path: str, only_given_months: bool = False) -> None:
@@ -71,7 +86,7 @@ def times_brought() -> Column:
 def rebuild_log(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Write a new version of the log that holds exactly ``rows`` (see :func:`as_source`), and read it."""
     path = _path(spark, root)
-    _write(_gather(rows), f"{path}/version={claim_version(spark, path)}")
+    _write(_gather(rows.withColumn("held", F.lit(False))).drop("held"), f"{path}/version={claim_version(spark, path)}")
     return read_log(spark, root)
 
 
@@ -92,17 +107,14 @@ def replace_sources(spark: SparkSession, rows: DataFrame, sources: list[str], ro
     """
     path = _path(spark, root)
     current = f"{path}/version={table_versions(spark, path)[-1]}"
-    log, replaced = spark.read.parquet(current), F.array(*[F.lit(s) for s in sources])
+    log = spark.read.parquet(current)
     rows = _with_month(write_staged(rows, "new-events"))
-    before = log.where(F.arrays_overlap(F.map_keys("copies"), replaced)).select("event_month")
+    before = log.where(F.exists(F.map_keys("copies"), lambda source: source.isin(sources))).select("event_month")
     months = [row.event_month for row in before.union(rows.select("event_month")).distinct().collect()]
-    held = log.where(F.col("event_month").isin(months))
-    others = held.withColumn("copies", F.map_filter("copies", lambda source, n: ~F.array_contains(replaced, source)))
-    kept = others.select(*EVENT_COLUMNS, "loaded_at", F.explode_outer("copies").alias("source", "n"))
-    merged = write_staged(_gather(kept.unionByName(rows.drop("event_month"))), "merged-events")
-    was, now = held.where(F.size("copies") > 0), merged.where(F.size("copies") > 0)
-    sides = was.select(*EVENT_COLUMNS, F.lit(-1).alias("_side")).unionByName(now.select(*EVENT_COLUMNS, F.lit(1).alias("_side")))
-    moved = sides.groupBy(*EVENT_COLUMNS).agg(F.sum("_side").alias("_side")).where("_side != 0")
-    changes = write_staged(moved.select(*EVENT_COLUMNS, F.when(F.col("_side") > 0, "added").otherwise("removed").alias("change")), "log-changes")
-    _write(merged, current, only_given_months=True)
+    others = F.map_filter("copies", lambda source, n: ~source.isin(sources))
+    kept = log.where(F.col("event_month").isin(months)).withColumns({"held": F.size("copies") > 0, "copies": others})
+    merged = write_staged(_gather(kept.unionByName(rows.withColumn("held", F.lit(False)))), "merged-events")
+    change = F.when(F.size("copies") > 0, "added").otherwise("removed")
+    changes = write_staged(merged.where(F.col("held") != (F.size("copies") > 0)).select(*EVENT_COLUMNS, change.alias("change")), "log-changes")
+    _write(merged.drop("held"), current, only_given_months=True)
     return Correction(read_log(spark, root), changes)

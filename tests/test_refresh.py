@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderpulse.plans import jobs, refresh, reports
+from orderpulse.sources import event_log
 from orderpulse.sources.event_log import read_log
 from orderpulse.sources.feed import read_feed_files, valid_feed_events
 from orderpulse.sources.tables import EVENT_COLUMNS, conform_events, namespace_root, read_event_lines, read_order_events, read_version, table_path
@@ -85,6 +86,16 @@ def test_a_file_loaded_again_leaves_nothing_of_its_old_version(spark, tmp_path):
     assert _orders(read_log(spark, root)) == ["O2", "O3"]
 
 
+def test_a_large_load_is_dealt_to_many_tasks_of_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_log, "ROWS_PER_RANGE", 20)
+    root, lines = str(tmp_path), [_event(f"O{i:03}") for i in range(400)]
+    refresh.load_feed(spark, _file(spark, "a.csv", *lines, *lines[:200]).union(_file(spark, "b.csv", *lines[:100])), root)
+    log = read_log(spark, root)
+    assert max(row["count"] for row in log.groupBy(F.input_file_name()).count().collect()) <= 60
+    copies = Counter(tuple(sorted(row.copies.items())) for row in log.collect())
+    assert copies == {(("a.csv", 2), ("b.csv", 1)): 100, (("a.csv", 2),): 100, (("a.csv", 1),): 200}
+
+
 def test_corrected_files_change_the_log_and_both_reports(spark, tmp_path):
     folder, root = data_dir("odd"), str(tmp_path)
     events, lines = read_order_events(spark, folder), read_event_lines(spark, folder)
