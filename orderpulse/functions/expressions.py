@@ -6,6 +6,8 @@ functions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,14 +127,26 @@ def round_half_away(numerator: Column, denominator: Column, scale_factor: int =
     return F.when(den > 0, signed / F.lit(100))
 
 
+def _rounded_by_count(total: Column, count: Column, scale_factor: int = 1) -> Column:
+    """Like :func:`round_half_away` for a long ``total`` and a number of rows, in long arithmetic.
+
+    Reports have a row for nearly every few orders, and wide decimals would take most of their time.
+    The whole part and the rest are scaled apart, so no step outgrows a long.
+    """
+    rows = F.when(count > 0, count.cast("long"))
+    whole, rest = F.call_function("div", F.abs(total), rows), F.abs(total) % rows
+    hundredths = whole * (100 * scale_factor) + F.call_function("div", rest * (200 * scale_factor) + rows, rows * 2)
+    return F.when(total < 0, -hundredths).otherwise(hundredths).cast("decimal(19,0)") * F.lit(Decimal("0.01"))
+
+
 def rounded_average(total: Column, count: Column, precision: int = 10) -> Column:
     """Average ``total / count`` of whole numbers as ``decimal(precision, 2)``."""
-    return round_half_away(total, count).cast(f"decimal({precision},2)")
+    return _rounded_by_count(total, count).cast(f"decimal({precision},2)")
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as ``decimal(5,2)``, rounded half away from zero."""
-    return round_half_away(part, whole, 100).cast("decimal(5,2)")
+    return _rounded_by_count(part, whole, 100).cast("decimal(5,2)")
 
 
 def minutes_as_decimal(minutes: Column) -> Column:
