@@ -1,9 +1,10 @@
 """Per-order facts: order time, postal code, final partner and milestones.
 
 An *order* is an ``order_id`` whatever its requestors.  All facts are built
-from aggregates that Spark combines map-side before the shuffle (min, max,
-count_if), so an order id holding a huge share of the rows still reduces to
-one row per task before it crosses the network.
+from aggregates (min, max, count_if).  For the milestone chain and the
+customer pairs, orders are first dealt to tasks of a bounded number of events.
+An order id holding a huge share of the rows is left out of that and combined
+map-side, so it reduces to one row per task before it crosses the network.
 
 Milestones form a chain (accept >= order time, pickup >= accept, arrival >=
 pickup; delivery >= order time).  The distinct times of those statuses are
@@ -111,39 +112,66 @@ ROWS_PER_SALT_BUCKET = 250_000
 MAX_SALT_BUCKETS = 512
 MAX_HOT_ORDERS = 1000
 
+#: Rows that one task sorts to aggregate them by order, about.
+ROWS_PER_TASK = 500_000
 
-def heavy_orders(
+
+def sample_orders(
     events: DataFrame,
     hot_rows: int = HOT_ORDER_ROWS,
     fraction: float = HOT_SAMPLE_FRACTION,
     rows_per_bucket: int = ROWS_PER_SALT_BUCKET,
-) -> DataFrame | None:
-    """Order ids with an outsized share of the rows, and a salt-bucket count for each.
+) -> tuple[DataFrame | None, int]:
+    """Order ids with an outsized share of the rows, a salt-bucket count for each, and the estimated rows of all orders.
 
     Counts a fixed-seed sample of the order ids (one column is read) and
     keeps at most ``MAX_HOT_ORDERS`` ids whose estimated rows reach
     ``hot_rows``, so the result is small enough to broadcast by
     construction.  Orders beyond that cap are still computed exactly, just
-    without salting.  Returns None when no order is heavy.
+    without salting.  The ids are None when no order is heavy.
     """
     sampled = events.select("order_id").sample(fraction=fraction, seed=17)
     min_sampled = max(1, int(hot_rows * fraction))
-    heavy = (
-        sampled.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= min_sampled)
-        .orderBy(F.col("_n").desc(), F.col("order_id"))
-        .limit(MAX_HOT_ORDERS)
+    total, *heavy = (
+        sampled.rollup("order_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.grouping("order_id").alias("_all"))
+        .filter((F.col("_n") >= min_sampled) | (F.col("_all") == 1))
+        .orderBy(F.col("_all").desc(), F.col("_n").desc(), F.col("order_id"))
+        .limit(MAX_HOT_ORDERS + 1)
         .collect()
-    )
+    ) or [None]
+    rows_of_all = int(total["_n"] / fraction) if total else 0
     if not heavy:
-        return None
+        return None, rows_of_all
     spark = events.sparkSession
     rows = [
         (r["order_id"], int(min(MAX_SALT_BUCKETS, max(2, -(-int(r["_n"] / fraction) // rows_per_bucket)))))
         for r in heavy
     ]
-    return spark.createDataFrame(rows, "_hot_oid string, _buckets int")
+    return spark.createDataFrame(rows, "_hot_oid string, _buckets int"), rows_of_all
+
+
+def heavy_orders(events: DataFrame, hot_rows: int = HOT_ORDER_ROWS, fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame | None:
+    """Only the heavy order ids of :func:`sample_orders`; None when there are none."""
+    return sample_orders(events, hot_rows, fraction)[0]
+
+
+def dealt_by_order(events: DataFrame, rows: int) -> DataFrame:
+    """Bring each order's events into one task, with as many tasks as ``rows`` events need.
+
+    Aggregations by order sort the rows of a task.  Dealt like this, a task's rows stay bounded
+    however large the input splits are, and the aggregations need no further shuffle.
+    """
+    needed = -(-rows // ROWS_PER_TASK)
+    if needed <= int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return events.repartition("order_id")
+    return events.repartition(needed, "order_id")
+
+
+def split_by_weight(events: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of heavy orders, and all others."""
+    is_heavy, listed = events["order_id"] == heavy["_hot_oid"], F.broadcast(heavy)
+    return events.join(listed, is_heavy, "left_semi"), events.join(listed, is_heavy, "left_anti")
 
 
 def _first_at_or_after(events: DataFrame, chain: DataFrame, anchor: str, targets: dict[str, str], heavy: DataFrame) -> DataFrame:
@@ -216,20 +244,19 @@ def order_chain(
     """Report keys, any ``extra`` aggregates and the milestone chain of every placed order, in one pass.
 
     The distinct times of the few statuses that the chain needs are gathered in the same
-    aggregation as the keys, and combined before the shuffle.  Orders with an outsized share of the
-    events (see :func:`heavy_orders`) are left out of that pass and resolved by salted joins.
+    aggregation as the keys, in tasks of a bounded number of events.  Orders with an outsized share of the
+    events (see :func:`sample_orders`) are left out of that pass and resolved by salted joins.
     """
 
     def keys(rows: DataFrame, *others: Column) -> DataFrame:
         return keys_from_summary(order_summary(rows, with_status_counts, [*(extra or []), *others], copies))
 
     times = [F.collect_set(F.when(is_status(status), F.col("event_ts"))).alias(name) for status, name in _CANDIDATES.items()]
-    heavy = heavy_orders(events, hot_rows)
+    heavy, rows = sample_orders(events, hot_rows)
     if heavy is None:
-        return _chain_from_summary(keys(events, *times))
-    is_heavy, listed = events["order_id"] == heavy["_hot_oid"], F.broadcast(heavy)
-    large = events.join(listed, is_heavy, "left_semi")
-    return _chain_from_summary(keys(events.join(listed, is_heavy, "left_anti"), *times)).unionByName(_salted_chain(large, keys(large), heavy))
+        return _chain_from_summary(keys(dealt_by_order(events, rows), *times))
+    large, others = split_by_weight(events, heavy)
+    return _chain_from_summary(keys(dealt_by_order(others, rows), *times)).unionByName(_salted_chain(large, keys(large), heavy))
 
 
 def order_milestones(events: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A *pair* is a distinct (requestor_id, order_id).  Times, flags and PIN come
 from the pair's own events; the final partner comes from the whole order.
-The pair table is built with partial aggregates, and every per-requestor
+Orders are dealt to tasks of a bounded number of events for that, and every per-requestor
 figure is an aggregate over pairs, so a bulk customer with a large share of
 all orders is combined map-side rather than landing whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.expressions import (
@@ -18,32 +18,42 @@ from orderpulse.functions.expressions import (
     FAILED,
     PENDING,
     is_status,
+    latest_partner_key,
+    partner_from_key,
     rounded_average,
     rounded_percentage,
     whole_minutes,
 )
-from orderpulse.operators.orders import order_final_partner
+from orderpulse.operators.orders import HOT_ORDER_ROWS, dealt_by_order, order_final_partner, sample_orders, split_by_weight
 
+PAIR_COLUMNS = ["requestor_id", "order_id", "pending_ts", "delivered_ts", "is_cancelled", "is_failed", "pin_code", "partner_id"]
 
-def requestor_orders(events: DataFrame) -> DataFrame:
-    """One row per (requestor_id, order_id) with times, flags, PIN and final partner."""
-    pairs = events.groupBy("requestor_id", "order_id").agg(
+
+def _pairs(events: DataFrame, *extra: Column) -> DataFrame:
+    return events.groupBy("requestor_id", "order_id").agg(
         F.min(F.when(is_status(PENDING), F.col("event_ts"))).alias("pending_ts"),
         F.min(F.when(is_status(DELIVERED), F.col("event_ts"))).alias("delivered_ts"),
         F.bool_or(is_status(CANCELLED)).alias("is_cancelled"),
         F.bool_or(is_status(FAILED)).alias("is_failed"),
         F.min("pin_code").alias("pin_code"),
+        *extra,
     )
-    return pairs.join(order_final_partner(events), "order_id", "left").select(
-        "requestor_id",
-        "order_id",
-        "pending_ts",
-        "delivered_ts",
-        "is_cancelled",
-        "is_failed",
-        "pin_code",
-        "partner_id",
-    )
+
+
+def requestor_orders(events: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
+    """One row per (requestor_id, order_id) with times, flags, PIN and final partner.
+
+    The events are read and shuffled once: an order's final partner is the latest one among its
+    pairs.  Only for orders with an outsized share of the events is it aggregated apart and joined.
+    """
+    heavy, rows = sample_orders(events, hot_rows)
+    large, others = (None, events) if heavy is None else split_by_weight(events, heavy)
+    latest = F.min("_latest").over(Window.partitionBy("order_id"))
+    partner = F.when(F.col("order_id").isNotNull(), partner_from_key(latest))
+    pairs = _pairs(dealt_by_order(others, rows), F.min(latest_partner_key()).alias("_latest")).withColumn("partner_id", partner).select(*PAIR_COLUMNS)
+    if large is None:
+        return pairs
+    return pairs.unionByName(_pairs(large).join(order_final_partner(large), "order_id", "left").select(*PAIR_COLUMNS))
 
 
 def _pair_minutes(pairs: DataFrame) -> DataFrame:
