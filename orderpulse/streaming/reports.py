@@ -18,7 +18,7 @@ touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.orders import ORDER_GROUP, order_facts
@@ -124,19 +124,17 @@ class _DeltaTable:
             return None
         rows = self.spark.read.parquet(self.path).filter((F.col("batch_id") < batch_id) & F.col("order_part").isin(parts))
         rows = rows.join(orders, "order_id", "left_semi")
-        newest = rows.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, ["order_id", "batch_id"], "left_semi").drop("batch_id", "order_part")
+        newest = F.max("batch_id").over(Window.partitionBy("order_id"))
+        return rows.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "order_part", "_newest")
 
 
 class _KeyedSums:
-    """One row per key of additive columns, stored as per-batch changes.
-
-    A batch moves the table by a difference (rows to add and rows to take
-    away) and writes new rows only for the keys that difference touches; a
-    row whose count is 0 marks a key that went away.  The current row of a
-    key is the one from the latest batch that wrote it, so no batch
-    rewrites untouched keys.  A replayed batch overwrites its own folder
-    and reads only earlier batches, so it writes the same rows again.
+    """Additive columns per key, stored as what each batch changes in them.
+
+    A batch writes one row per key that it changes, with what is added less
+    what is taken away, and reads nothing that earlier batches wrote.  The
+    current row of a key is the sum of its changes; a key whose count is 0
+    went away.  A replayed batch overwrites its own folder with the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], columns: list[str], count_column: str):
@@ -146,36 +144,20 @@ class _KeyedSums:
         self.columns = columns
         self.count_column = count_column
 
-    def _rows(self, before: int | None = None) -> DataFrame | None:
-        batches = [int(v) for v in partition_values(self.spark, self.path, "batch_id")]
-        if not any(before is None or b < before for b in batches):
-            return None
-        rows = self.spark.read.parquet(self.path)
-        return rows if before is None else rows.filter(F.col("batch_id") < before)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.columns), "batch_id").alias("_row"))
-        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in self.columns])
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.columns])
 
     def move(self, added: DataFrame, removed: DataFrame, batch_id: int) -> None:
         negated = removed.select(*self.keys, *[(-F.col(c)).alias(c) for c in self.columns])
-        parts = added.select(*self.keys, *self.columns).unionByName(negated)
-        earlier = self._rows(before=batch_id)
-        if earlier is not None:
-            touched = parts.select(*self.keys).distinct()
-            match = [F.col(f"e.{k}").eqNullSafe(F.col(f"t.{k}")) for k in self.keys]
-            current = self._latest(earlier.alias("e").join(touched.alias("t"), match, "left_semi"))
-            parts = current.unionByName(parts)
-        moved = parts.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.columns])
-        moved.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
+        changes = self._summed(added.select(*self.keys, *self.columns).unionByName(negated))
+        changes.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.path)
 
     def current(self) -> DataFrame:
-        rows = self._rows()
-        if rows is None:
+        if not partition_values(self.spark, self.path, "batch_id"):
             raise FileNotFoundError(f"nothing stored under {self.path}")
-        return self._latest(rows).filter(F.col(self.count_column) > 0)
+        return self._summed(self.spark.read.parquet(self.path)).filter(F.col(self.count_column) > 0)
 
 
 def append_events(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame, list[int]]:
@@ -200,10 +182,10 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
     recomputed orders and subtracts those of the same orders' previous
     facts, so the aggregation covers only the touched orders.
     """
-    log_path = table_path(spark, "stream_delivery_log", root)
-    facts_table = _DeltaTable(spark, table_path(spark, "stream_delivery_facts", root))
+    log_path = table_path(spark, "live_delivery_log", root)
+    facts_table = _DeltaTable(spark, table_path(spark, "live_delivery_facts", root))
     sums_table = _KeyedSums(
-        spark, table_path(spark, "stream_delivery_group_sums", root), ORDER_GROUP, SUM_COLUMNS, "total_orders"
+        spark, table_path(spark, "live_delivery_group_sums", root), ORDER_GROUP, SUM_COLUMNS, "total_orders"
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -211,13 +193,13 @@ def delivery_statistics_stream(spark: SparkSession, events: DataFrame, root: str
         recomputed = order_facts(log, with_status_counts=True).persist()
         stale = facts_table.rows_before(batch_id, touched, parts)
         stale = recomputed.limit(0) if stale is None else stale
-        # Both tables are read only as written by earlier batches, so a
-        # replayed batch rewrites the same rows.
+        # Facts are read only as written by earlier batches, so a replayed
+        # batch rewrites the same rows.
         sums_table.move(delivery_group_sums(recomputed), delivery_group_sums(stale), batch_id)
         facts_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
-    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/delivery_statistics", root))
+    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/live_delivery", root))
     return delivery_statistics_from_sums(sums_table.current())
 
 
@@ -233,13 +215,13 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
     pairs as stored before; the most-used PIN and partner are read off the
     count tables.
     """
-    log_path = table_path(spark, "stream_requestor_log", root)
-    pairs_table = _DeltaTable(spark, table_path(spark, "stream_requestor_pairs", root))
+    log_path = table_path(spark, "live_requestor_log", root)
+    pairs_table = _DeltaTable(spark, table_path(spark, "live_requestor_pairs", root))
     sum_tables = [
         (
             _KeyedSums(
                 spark,
-                table_path(spark, "stream_requestor_sums", root),
+                table_path(spark, "live_requestor_sums", root),
                 ["requestor_id"],
                 REQUESTOR_SUM_COLUMNS,
                 "total_orders_placed",
@@ -248,14 +230,14 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         ),
         (
             _KeyedSums(
-                spark, table_path(spark, "stream_requestor_pin_counts", root), ["requestor_id", "pin_code"], ["_n"], "_n"
+                spark, table_path(spark, "live_requestor_pin_counts", root), ["requestor_id", "pin_code"], ["_n"], "_n"
             ),
             lambda pairs: requestor_value_counts(pairs, "pin_code"),
         ),
         (
             _KeyedSums(
                 spark,
-                table_path(spark, "stream_requestor_partner_counts", root),
+                table_path(spark, "live_requestor_partner_counts", root),
                 ["requestor_id", "partner_id"],
                 ["_n"],
                 "_n",
@@ -269,14 +251,14 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         recomputed = requestor_orders(log).persist()
         stale = pairs_table.rows_before(batch_id, touched, parts)
         stale = recomputed.limit(0) if stale is None else stale
-        # Every table is read only as written by earlier batches, so a
-        # replayed batch rewrites the same rows.
+        # Pairs are read only as written by earlier batches, so a replayed
+        # batch rewrites the same rows.
         for table, build in sum_tables:
             table.move(build(recomputed), build(stale), batch_id)
         pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
 
-    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/requestor_statistics", root))
+    run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/live_requestor", root))
     return requestor_statistics_from_parts(*[table.current() for table, _ in sum_tables])
 
 

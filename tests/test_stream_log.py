@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from orderpulse.sources.tables import storage_root
-from orderpulse.streaming.reports import ORDER_PARTS, append_events
+from orderpulse.streaming.reports import ORDER_PARTS, _KeyedSums, append_events
 
 
 def test_a_batch_reads_the_parts_of_its_orders(spark):
@@ -24,3 +24,18 @@ def test_a_batch_reads_the_parts_of_its_orders(spark):
     plan = log._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert scans and all("order_part" in line.split("PartitionFilters")[1].split("]")[0] for line in scans)
+
+
+def test_a_batch_stores_only_what_it_changes(spark, tmp_path):
+    """Made-up sums per PIN: a key changes, one goes away, one has no PIN."""
+    table = _KeyedSums(spark, str(tmp_path / "sums"), ["pin_code"], ["orders", "minutes"], "orders")
+
+    def sums(*rows):
+        return spark.createDataFrame(rows, "pin_code string, orders long, minutes long")
+
+    table.move(sums(("1", 2, 30), ("2", 1, 5), (None, 1, None)), sums(), 0)
+    for _ in range(2):  # the second time as after a failure
+        table.move(sums(("1", 1, 12), (None, 1, 4)), sums(("1", 1, 10), ("2", 1, 5)), 1)
+    assert {tuple(r) for r in table.current().collect()} == {("1", 2, 32), (None, 2, 4)}
+    stored = spark.read.parquet(str(tmp_path / "sums")).where("batch_id = 1").drop("batch_id")
+    assert {tuple(r) for r in stored.collect()} == {("1", 0, 2), ("2", -1, -5), (None, 1, 4)}
