@@ -250,13 +250,14 @@ def requestor_statistics_stream(spark: SparkSession, events: DataFrame, root: st
         log, touched, parts = append_events(spark, batch.select(*EVENT_COLUMNS), batch_id, log_path)
         recomputed = requestor_orders(log).persist()
         stale = pairs_table.rows_before(batch_id, touched, parts)
-        stale = recomputed.limit(0) if stale is None else stale
+        stale = (recomputed.limit(0) if stale is None else stale).persist()
         # Pairs are read only as written by earlier batches, so a replayed
         # batch rewrites the same rows.
         for table, build in sum_tables:
             table.move(build(recomputed), build(stale), batch_id)
         pairs_table.write(recomputed, batch_id)
         recomputed.unpersist()
+        stale.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(per_batch), table_path(spark, "_progress/live_requestor", root))
     return requestor_statistics_from_parts(*[table.current() for table, _ in sum_tables])
